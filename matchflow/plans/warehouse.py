@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,10 +37,12 @@ class MatchData:
     overrides the seeded matches (the stored match table of a running service).
     """
 
-    def __init__(self, inputs: Inputs, polls: DataFrame | None = None, seeded: DataFrame | None = None):
+    def __init__(self, inputs: Inputs, polls: DataFrame | None = None, seeded: DataFrame | None = None,
+                 persist: bool = False):
         self.inputs = inputs
         self._polls = polls if polls is not None else inputs.match_polls
         self._seeded = seeded
+        self._persist = persist
         ensure_utc(self._polls.sparkSession)
 
     @classmethod
@@ -90,7 +93,9 @@ class MatchData:
 
     @cached_property
     def outcomes(self) -> DataFrame:
-        return ev.snapshot_outcomes(self.clocked, self.seeded)
+        """Every valid snapshot with clock, flags and outcome; kept (memory, then disk) for a job's writes."""
+        outcomes = ev.snapshot_outcomes(self.clocked, self.seeded)
+        return outcomes.persist(StorageLevel.MEMORY_AND_DISK) if self._persist else outcomes
 
     @cached_property
     def loaded(self) -> DataFrame:

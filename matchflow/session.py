@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,9 +36,23 @@ def shared_dir(spark: SparkSession) -> str | None:
     return checkpoint or None
 
 
-def new_work_path(spark: SparkSession, name: str) -> str:
-    """A fresh path below the shared folder for one run's tables (never a machine-local folder)."""
+def ensure_shared_dir(spark: SparkSession) -> str:
+    """The shared folder for checkpoints and written tables.
+
+    On a cluster it must be configured (``spark.checkpoint.dir``). Only a local-mode session with no
+    setting gets a fresh folder of its own, since there every task runs on this machine.
+    """
     root = shared_dir(spark)
-    if not root:
+    if root:
+        return root
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their tables")
+    root = tempfile.mkdtemp(prefix="matchflow-")
+    spark.sparkContext.setCheckpointDir(root)
+    return spark.sparkContext.getCheckpointDir() or root
+
+
+def new_work_path(spark: SparkSession, name: str) -> str:
+    """A fresh path below the shared folder for one run's tables."""
+    root = ensure_shared_dir(spark)
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
