@@ -56,7 +56,8 @@ def valid_snapshots(polls: DataFrame) -> DataFrame:
     """One row per (match_id, snapshot_ts) of the good responses, with every snapshot field.
 
     Rows of one snapshot (duplicates, replays) collapse to the earliest-landed, then the smallest file
-    name. The window is partitioned by ``match_id`` alone so that every later per-match window and
+    name; rows equal in both (one file holding two versions) keep the fuller snapshot: more
+    statistics, then more events, then more periods. The window is partitioned by ``match_id`` alone so that every later per-match window and
     aggregate reuses this single shuffle.
     """
     good = polls.where(response_kind(polls) == F.lit("ok")).select(
@@ -65,7 +66,10 @@ def valid_snapshots(polls: DataFrame) -> DataFrame:
         "received_at", "file_name", "league_id", "season_id", "name", "starting_at", "result_info",
         "request_timestamp", "periods", "statistics", "events",
     )
-    order = Window.partitionBy("match_id").orderBy("snapshot_ts", "received_at", "file_name")
+    order = Window.partitionBy("match_id").orderBy(
+        "snapshot_ts", "received_at", "file_name", F.desc(F.coalesce(F.size("statistics"), F.lit(0))),
+        F.desc(F.coalesce(F.size("events"), F.lit(0))), F.desc(F.coalesce(F.size("periods"), F.lit(0))),
+    )
     previous = F.lag("snapshot_ts").over(order)
     return (
         good.withColumn("_first", previous.isNull() | (previous != F.col("snapshot_ts")))
