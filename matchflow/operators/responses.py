@@ -38,15 +38,41 @@ def distinct_polls(polls: DataFrame) -> DataFrame:
     return keyed.dropDuplicates(key).drop("_periods_key")
 
 
+HEAVY_COLUMNS = ["periods", "statistics", "events", "corrupt_record"]
+
+
+def content_fingerprint() -> Column:
+    """Two 64-bit hashes of a row's bulky fields (lists and raw body), plus their sizes.
+
+    Rows are deduplicated on their light fields plus this fingerprint, so the bulky lists never
+    travel through the shuffle; two rows differing only in content collide with odds near 2^-128.
+    """
+    periods = F.transform("periods", lambda p: F.map_entries(p))
+    bulky = [periods, F.col("statistics"), F.col("events"), F.col("corrupt_record")]
+    return F.struct(
+        F.xxhash64(*bulky).alias("h1"),
+        F.hash(*bulky).cast("bigint").alias("h2"),
+        F.size("periods").alias("n_periods"),
+        F.size("statistics").alias("n_statistics"),
+        F.size("events").alias("n_events"),
+        F.length("corrupt_record").alias("n_corrupt"),
+    )
+
+
 def classify_responses(polls: DataFrame) -> DataFrame:
-    """One row per distinct landed row, with its kind and, for provider errors, status and reason."""
+    """One row per distinct landed row, with its kind and, for provider errors, status and reason.
+
+    Identical rows count once. Only the light fields and a content fingerprint are shuffled.
+    """
     kind = response_kind(polls)
-    is_error = kind == F.lit("error")
-    return distinct_polls(polls).select(
+    light = [c for c in POLL_COLUMNS if c not in HEAVY_COLUMNS]
+    keyed = polls.select(*light, kind.alias("kind"), content_fingerprint().alias("_content"))
+    is_error = F.col("kind") == F.lit("error")
+    return keyed.dropDuplicates(light + ["_content"]).select(
         "file_name",
         "received_at",
         F.col("id").alias("match_id"),
-        kind.alias("kind"),
+        "kind",
         F.when(is_error, F.col("status")).alias("status"),
         F.when(is_error, F.col("reason")).alias("reason"),
     )

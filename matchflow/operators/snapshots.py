@@ -101,12 +101,9 @@ def minute_stats(clocked: DataFrame, types: DataFrame) -> DataFrame:
         F.when(value.isNotNull() & name.isin(STAT_COLUMNS), name).alias("name"),
         value.alias("value"),
     )
-    wide = usable.groupBy("match_id", "snapshot_ts", "half", "match_minute").pivot("name", STAT_COLUMNS).agg(
-        F.avg("value")
-    )
-    return wide.select(
-        "match_id", "snapshot_ts", "half", "match_minute", *[F.col(c).cast("double") for c in STAT_COLUMNS]
-    )
+    # One aggregate of 51 conditional means (a fixed pivot), evaluated in a single hash aggregation.
+    means = [F.avg(F.when(F.col("name") == F.lit(c), F.col("value"))).alias(c) for c in STAT_COLUMNS]
+    return usable.groupBy("match_id", "snapshot_ts", "half", "match_minute").agg(*means)
 
 
 TYPED_EVENT_COLUMNS = [
