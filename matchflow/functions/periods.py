@@ -29,3 +29,17 @@ def clock_columns(periods: Column) -> dict[str, Column]:
         "half": F.when(active.isNull(), F.lit(-1)).otherwise(active.getItem("type_id").try_cast("int")),
         "match_minute": F.when(active.isNull(), F.lit(-1)).otherwise(active.getItem("minutes").try_cast("int")),
     }
+
+
+def state_columns(periods: Column, result_info: Column) -> dict[str, Column]:
+    """Clock plus the state flags of a snapshot: started, game_over and a state label."""
+    clock = clock_columns(periods)
+    started = F.coalesce(F.size(periods) > 0, F.lit(False))
+    game_over = result_info.isNotNull()
+    state = (
+        F.when(game_over, F.lit("finished"))
+        .when(~started, F.lit("not_started"))
+        .when(clock["half_live"], F.lit("live"))
+        .otherwise(F.lit("paused"))
+    )
+    return {**clock, "started": started, "game_over": game_over, "state": state}

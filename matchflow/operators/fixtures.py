@@ -80,31 +80,52 @@ def parse_kickoff(feed: DataFrame) -> DataFrame:
     )
 
 
-def resolved_fixtures(feed: DataFrame, stored: DataFrame, provider: DataFrame) -> DataFrame:
+# Stored and provider names of the same kind of dimension (the warehouse calls leagues competitions).
+NAME_KINDS = {"competition": "competition", "league": "competition", "season": "season", "team": "team"}
+
+
+def name_lookup(stored: DataFrame, provider: DataFrame) -> DataFrame:
+    """One row per (kind, entity_id) with the stored and the provider name, from both name tables."""
+    kinds = F.create_map(*[x for k, v in NAME_KINDS.items() for x in (F.lit(k), F.lit(v))])
+    both = stored.select(
+        kinds[F.col("entity")].alias("kind"), "entity_id", F.col("name").alias("stored_name"),
+        F.lit(None).cast("string").alias("provider_name"),
+    ).unionByName(provider.select(
+        kinds[F.col("entity")].alias("kind"), "entity_id", F.lit(None).cast("string").alias("stored_name"),
+        F.col("name").alias("provider_name"),
+    ))
+    # Rows equal in (entity, entity_id) are copies, so any one name of each side is the name.
+    return both.where(F.col("kind").isNotNull()).groupBy("kind", "entity_id").agg(
+        F.max("stored_name").alias("stored_name"), F.max("provider_name").alias("provider_name"),
+        F.max(F.col("stored_name").isNotNull().cast("int")).alias("has_stored"),
+    ).select("kind", "entity_id",
+             F.when(F.col("has_stored") == 1, F.col("stored_name")).alias("stored_name"), "provider_name")
+
+
+def resolved_fixtures(feed: DataFrame, names: DataFrame) -> DataFrame:
     """Each distinct fixture row, flattened and validated, with the four resolved names.
 
     Names come from the warehouse's stored names when present and non-empty, else from the provider
     lookup (flagged for insert). ``error`` is the validation error, else ``lookup_failed`` when a name is
-    missing; ``ok`` means the fixture is seeded. The name tables are small dimensions: the caller
-    passes them size-checked for broadcast.
+    missing; ``ok`` means the fixture is seeded. ``names`` is ``name_lookup`` (a small dimension the
+    caller passes size-checked for broadcast); the four role joins use the same plan, so its broadcast
+    is built once.
     """
     flat = flatten_fixtures(distinct_feed(feed))
     flat = flat.withColumns({"kickoff": parse_kickoff_text(F.col("start_time")), "validation": validation_error(flat)})
-    stored_names = stored.select("entity", "entity_id", F.col("name").alias("stored_name")).distinct()
-    provider_names = provider.select("entity", "entity_id", F.col("name").alias("provider_name")).distinct()
-    for role, (key, stored_entity, provider_entity, name_col) in ROLES.items():
-        s = stored_names.where(F.col("entity") == stored_entity).select(
-            F.col("entity_id").alias(f"_{role}_sid"), F.col("stored_name").alias(f"_{role}_stored")
+    for role, (key, stored_entity, _, name_col) in ROLES.items():
+        looked = names.select(
+            F.col("kind").alias(f"_{role}_kind"), F.col("entity_id").alias(f"_{role}_id"),
+            F.col("stored_name").alias(f"_{role}_stored"), F.col("provider_name").alias(f"_{role}_provided"),
         )
-        p = provider_names.where(F.col("entity") == provider_entity).select(
-            F.col("entity_id").alias(f"_{role}_pid"), F.col("provider_name").alias(f"_{role}_provided")
-        )
-        flat = flat.join(s, flat[key] == s[f"_{role}_sid"], "left").join(p, flat[key] == p[f"_{role}_pid"], "left")
+        kind = NAME_KINDS[stored_entity]
+        cond = (flat[key] == looked[f"_{role}_id"]) & (looked[f"_{role}_kind"] == F.lit(kind))
+        flat = flat.join(looked, cond, "left")
         has_stored = F.col(f"_{role}_stored").isNotNull() & (F.col(f"_{role}_stored") != F.lit(""))
         flat = flat.withColumns({
             name_col: F.when(has_stored, F.col(f"_{role}_stored")).otherwise(F.col(f"_{role}_provided")),
             f"{role}_insert": ~has_stored,
-        }).drop(f"_{role}_sid", f"_{role}_stored", f"_{role}_pid", f"_{role}_provided")
+        }).drop(f"_{role}_kind", f"_{role}_id", f"_{role}_stored", f"_{role}_provided")
     lookup_failed = F.lit(False)
     for _, _, _, name_col in ROLES.values():
         lookup_failed = lookup_failed | F.col(name_col).isNull()

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchflow.functions.periods import state_columns
+
 POLL_COLUMNS = [
     "file_name", "received_at", "error", "status", "reason", "corrupt_record", "id", "league_id", "season_id",
     "name", "starting_at", "starting_at_timestamp", "result_info", "request_timestamp", "periods", "statistics",
@@ -78,23 +80,36 @@ def classify_responses(polls: DataFrame) -> DataFrame:
     )
 
 
+# Event fields the operators use; the rest of each event never leaves the scan.
+EVENT_FIELDS = ["id", "fixture_id", "participant_id", "type_id", "minute", "extra_minute", "player_id",
+                "player_name", "related_player_id", "related_player_name"]
+
+
 def valid_snapshots(polls: DataFrame) -> DataFrame:
-    """One row per (match_id, snapshot_ts) of the good responses, with every snapshot field.
+    """One row per (match_id, snapshot_ts) of the good responses, with clock, state and the two lists.
 
     Rows of one snapshot (duplicates, replays) collapse to the earliest-landed, then the smallest file
     name; rows equal in both (one file holding two versions) keep the fuller snapshot: more
-    statistics, then more events, then more periods. The window is partitioned by ``match_id`` alone so that every later per-match window and
-    aggregate reuses this single shuffle.
+    statistics, then more events, then more periods.
+
+    Everything row-local (clock, flags, list sizes) is computed in the scan, so the period maps and
+    unused event fields never cross the shuffle. The window is partitioned by ``match_id`` alone so
+    every later per-match window and aggregate reuses this single shuffle.
     """
+    events = F.transform("events", lambda e: F.struct(*[e[f].alias(f) for f in EVENT_FIELDS]))
     good = polls.where(response_kind(polls) == F.lit("ok")).select(
         F.col("id").alias("match_id"),
         snapshot_time().alias("snapshot_ts"),
-        "received_at", "file_name", "league_id", "season_id", "name", "starting_at", "result_info",
-        "request_timestamp", "periods", "statistics", "events",
+        "received_at", "file_name", "result_info",
+        F.coalesce(F.size("periods"), F.lit(0)).alias("n_periods"),
+        F.coalesce(F.size("statistics"), F.lit(0)).alias("n_statistics"),
+        F.coalesce(F.size("events"), F.lit(0)).alias("n_events"),
+        *[c.alias(name) for name, c in state_columns(F.col("periods"), F.col("result_info")).items()],
+        "statistics",
+        events.alias("events"),
     )
     order = Window.partitionBy("match_id").orderBy(
-        "snapshot_ts", "received_at", "file_name", F.desc(F.coalesce(F.size("statistics"), F.lit(0))),
-        F.desc(F.coalesce(F.size("events"), F.lit(0))), F.desc(F.coalesce(F.size("periods"), F.lit(0))),
+        "snapshot_ts", "received_at", "file_name", F.desc("n_statistics"), F.desc("n_events"), F.desc("n_periods"),
     )
     previous = F.lag("snapshot_ts").over(order)
     return (
@@ -107,10 +122,7 @@ def valid_snapshots(polls: DataFrame) -> DataFrame:
 def stamp_snapshots(snapshots: DataFrame) -> DataFrame:
     """Per valid snapshot: capture time, winning file and the sizes of its three lists."""
     return snapshots.select(
-        "match_id", "snapshot_ts", "received_at", "file_name",
-        F.coalesce(F.size("periods"), F.lit(0)).alias("n_periods"),
-        F.coalesce(F.size("statistics"), F.lit(0)).alias("n_statistics"),
-        F.coalesce(F.size("events"), F.lit(0)).alias("n_events"),
+        "match_id", "snapshot_ts", "received_at", "file_name", "n_periods", "n_statistics", "n_events"
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchflow.functions.periods import clock_columns
+from matchflow.functions.periods import state_columns
 from matchflow.sources.schemas import STAT_COLUMNS, STAT_RENAMES
 
 
@@ -17,18 +17,13 @@ def type_map(type_catalog: DataFrame) -> DataFrame:
 
 
 def with_clock(snapshots: DataFrame) -> DataFrame:
-    """Add ``half_live``, ``half``, ``match_minute`` and the state flags to valid snapshots."""
-    clock = clock_columns(F.col("periods"))
-    started = F.coalesce(F.size("periods") > 0, F.lit(False))
-    game_over = F.col("result_info").isNotNull()
-    with_cols = snapshots.withColumns(clock).withColumns({"started": started, "game_over": game_over})
-    state = (
-        F.when(F.col("game_over"), F.lit("finished"))
-        .when(~F.col("started"), F.lit("not_started"))
-        .when(F.col("half_live"), F.lit("live"))
-        .otherwise(F.lit("paused"))
-    )
-    return with_cols.withColumn("state", state)
+    """Valid snapshots with ``half_live``, ``half``, ``match_minute`` and the state flags.
+
+    ``valid_snapshots`` already computes these before its shuffle; raw rows get them here.
+    """
+    if "state" in snapshots.columns:
+        return snapshots
+    return snapshots.withColumns(state_columns(F.col("periods"), F.col("result_info")))
 
 
 def period_clock(clocked: DataFrame) -> DataFrame:
@@ -101,9 +96,12 @@ def minute_stats(clocked: DataFrame, types: DataFrame) -> DataFrame:
         F.when(value.isNotNull() & name.isin(STAT_COLUMNS), name).alias("name"),
         value.alias("value"),
     )
-    # One aggregate of 51 conditional means (a fixed pivot), evaluated in a single hash aggregation.
-    means = [F.avg(F.when(F.col("name") == F.lit(c), F.col("value"))).alias(c) for c in STAT_COLUMNS]
-    return usable.groupBy("match_id", "snapshot_ts", "half", "match_minute").agg(*means)
+    wide = usable.groupBy("match_id", "snapshot_ts", "half", "match_minute").pivot("name", STAT_COLUMNS).agg(
+        F.avg("value")
+    )
+    return wide.select(
+        "match_id", "snapshot_ts", "half", "match_minute", *[F.col(c).cast("double") for c in STAT_COLUMNS]
+    )
 
 
 TYPED_EVENT_COLUMNS = [

@@ -56,11 +56,8 @@ class MatchData:
 
     @cached_property
     def resolved(self) -> DataFrame:
-        return fx.resolved_fixtures(
-            self.inputs.fixture_feed,
-            bounded_broadcast(self.inputs.stored_entities),
-            bounded_broadcast(self.inputs.provider_entities),
-        )
+        names = fx.name_lookup(self.inputs.stored_entities, self.inputs.provider_entities)
+        return fx.resolved_fixtures(self.inputs.fixture_feed, bounded_broadcast(names))
 
     @cached_property
     def first_ok(self) -> DataFrame:

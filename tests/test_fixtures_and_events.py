@@ -33,7 +33,7 @@ def entities(spark, stored_rows, provider_rows):
     stored = frame(spark, "stored_entities", [dict(zip(["entity", "entity_id", "name"], r)) for r in stored_rows])
     provider = frame(spark, "provider_entities",
                      [dict(zip(["entity", "entity_id", "name"], r)) for r in provider_rows])
-    return stored, provider
+    return fx.name_lookup(stored, provider)
 
 
 PROVIDER = [("league", 7, "Provider League"), ("season", 8, "2023/2024"), ("team", 1, "Home Provider"),
@@ -69,9 +69,9 @@ def test_validation_first_failure_wins(spark):
         fixture(mid=5, participants=[team(1, "Home FC", "no-meta"), team(2, "Away FC", "away")]),
         fixture(mid=6),
     ]
-    stored, provider = entities(spark, [], PROVIDER)
+    names = entities(spark, [], PROVIDER)
     out = {r["match_id"]: r["error"] for r in
-           fx.validate_fixtures(fx.resolved_fixtures(frame(spark, "fixture_feed", rows), stored, provider)).collect()}
+           fx.validate_fixtures(fx.resolved_fixtures(frame(spark, "fixture_feed", rows), names)).collect()}
     assert out[1] == "Missing field: league_id."
     assert out[2] == "Team data must contain exactly two teams."
     assert out[3] == "Invalid 'start_time' format. Must be 'YYYY-MM-DD HH:MM:SS' or ISO 8601 UTC."
@@ -81,8 +81,8 @@ def test_validation_first_failure_wins(spark):
 
 
 def test_resolution_prefers_stored_names(spark):
-    stored, provider = entities(spark, [("season", 8, "Stored Season"), ("team", 1, "")], PROVIDER)
-    resolved = fx.resolved_fixtures(frame(spark, "fixture_feed", [fixture()]), stored, provider)
+    names = entities(spark, [("season", 8, "Stored Season"), ("team", 1, "")], PROVIDER)
+    resolved = fx.resolved_fixtures(frame(spark, "fixture_feed", [fixture()]), names)
     dims = {r["role"]: (r["name"], r["insert"]) for r in fx.resolve_dimensions(resolved).collect()}
     assert dims["competition"] == ("Provider League", True)
     assert dims["season"] == ("Stored Season", False)
@@ -92,8 +92,8 @@ def test_resolution_prefers_stored_names(spark):
 
 
 def test_lookup_failure_rejects_fixture(spark):
-    stored, provider = entities(spark, [], PROVIDER[:3])
-    resolved = fx.resolved_fixtures(frame(spark, "fixture_feed", [fixture()]), stored, provider)
+    names = entities(spark, [], PROVIDER[:3])
+    resolved = fx.resolved_fixtures(frame(spark, "fixture_feed", [fixture()]), names)
     assert fx.seed_results(resolved).first()["error"] == "lookup_failed"
 
 
