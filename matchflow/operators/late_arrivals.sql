@@ -8,7 +8,10 @@ WITH ok AS (
     received_at, file_name, result_info, periods, statistics, events
   FROM ok
 ), ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY match_id, snapshot_ts ORDER BY received_at, file_name, coalesce(len(statistics), 0) DESC, coalesce(len(events), 0) DESC, coalesce(len(periods), 0) DESC) AS rn FROM stamped
+  SELECT *, row_number() OVER (PARTITION BY match_id, snapshot_ts ORDER BY received_at, file_name, coalesce(len(statistics), 0) DESC,
+    coalesce(len(list_filter(statistics, lambda x: x.data.value IS NOT NULL)), 0) DESC,
+    coalesce(list_sum(list_transform(statistics, lambda x: coalesce(x.data.value, 0.0))), 0.0) DESC NULLS LAST,
+    coalesce(len(events), 0) DESC, coalesce(len(periods), 0) DESC) AS rn FROM stamped
 ), snapshots AS (
   SELECT * EXCLUDE (rn) FROM ranked WHERE rn = 1
 ), active AS (

@@ -90,7 +90,7 @@ def valid_snapshots(polls: DataFrame) -> DataFrame:
 
     Rows of one snapshot (duplicates, replays) collapse to the earliest-landed, then the smallest file
     name; rows equal in both (one file holding two versions) keep the fuller snapshot: more
-    statistics, then more events, then more periods.
+    statistics, more statistics with a value, the larger sum of values, more events, more periods.
 
     Everything row-local (clock, flags, list sizes) is computed in the scan, so the period maps and
     unused event fields never cross the shuffle. The window is partitioned by ``match_id`` alone so
@@ -104,18 +104,23 @@ def valid_snapshots(polls: DataFrame) -> DataFrame:
         F.coalesce(F.size("periods"), F.lit(0)).alias("n_periods"),
         F.coalesce(F.size("statistics"), F.lit(0)).alias("n_statistics"),
         F.coalesce(F.size("events"), F.lit(0)).alias("n_events"),
+        F.coalesce(F.size(F.filter("statistics", lambda x: x["data"]["value"].isNotNull())), F.lit(0))
+        .alias("_n_values"),
+        F.aggregate("statistics", F.lit(0.0), lambda acc, x: acc + F.coalesce(x["data"]["value"], F.lit(0.0)))
+        .alias("_sum_values"),
         *[c.alias(name) for name, c in state_columns(F.col("periods"), F.col("result_info")).items()],
         "statistics",
         events.alias("events"),
     )
     order = Window.partitionBy("match_id").orderBy(
-        "snapshot_ts", "received_at", "file_name", F.desc("n_statistics"), F.desc("n_events"), F.desc("n_periods"),
+        "snapshot_ts", "received_at", "file_name", F.desc("n_statistics"), F.desc("_n_values"),
+        F.desc_nulls_last("_sum_values"), F.desc("n_events"), F.desc("n_periods"),
     )
     previous = F.lag("snapshot_ts").over(order)
     return (
         good.withColumn("_first", previous.isNull() | (previous != F.col("snapshot_ts")))
         .where("_first")
-        .drop("_first")
+        .drop("_first", "_n_values", "_sum_values")
     )
 
 
