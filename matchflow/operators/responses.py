@@ -85,42 +85,44 @@ EVENT_FIELDS = ["id", "fixture_id", "participant_id", "type_id", "minute", "extr
                 "player_name", "related_player_id", "related_player_name"]
 
 
-def valid_snapshots(polls: DataFrame) -> DataFrame:
+def valid_snapshots(polls: DataFrame, with_lists: bool = True) -> DataFrame:
     """One row per (match_id, snapshot_ts) of the good responses, with clock, state and the two lists.
 
+    ``with_lists=False`` leaves out the statistics and event lists (same winner, far less data) for
+    results that need only the snapshot's clock, state and sizes.
+
     Rows of one snapshot (duplicates, replays) collapse to the earliest-landed, then the smallest file
     name; rows equal in both (one file holding two versions) keep the fuller snapshot: more
     statistics, more statistics with a value, the larger sum of values, more events, more periods.
 
     Everything row-local (clock, flags, list sizes) is computed in the scan, so the period maps and
-    unused event fields never cross the shuffle. The window is partitioned by ``match_id`` alone so
-    every later per-match window and aggregate reuses this single shuffle.
+    unused event fields never cross the shuffle. The pick is a ``min_by`` aggregate on
+    (match_id, snapshot_ts): copies collapse map-side before the shuffle, and even a match whose
+    copies were a large share of all rows spreads over tasks by capture time.
     """
     events = F.transform("events", lambda e: F.struct(*[e[f].alias(f) for f in EVENT_FIELDS]))
-    good = polls.where(response_kind(polls) == F.lit("ok")).select(
-        F.col("id").alias("match_id"),
-        snapshot_time().alias("snapshot_ts"),
+    n_values = F.coalesce(F.size(F.filter("statistics", lambda x: x["data"]["value"].isNotNull())), F.lit(0))
+    sum_values = F.aggregate("statistics", F.lit(0.0), lambda acc, x: acc + F.coalesce(x["data"]["value"], F.lit(0.0)))
+    state = state_columns(F.col("periods"), F.col("result_info"))
+    payload = F.struct(
         "received_at", "file_name", "result_info",
         F.coalesce(F.size("periods"), F.lit(0)).alias("n_periods"),
         F.coalesce(F.size("statistics"), F.lit(0)).alias("n_statistics"),
         F.coalesce(F.size("events"), F.lit(0)).alias("n_events"),
-        F.coalesce(F.size(F.filter("statistics", lambda x: x["data"]["value"].isNotNull())), F.lit(0))
-        .alias("_n_values"),
-        F.aggregate("statistics", F.lit(0.0), lambda acc, x: acc + F.coalesce(x["data"]["value"], F.lit(0.0)))
-        .alias("_sum_values"),
-        *[c.alias(name) for name, c in state_columns(F.col("periods"), F.col("result_info")).items()],
-        "statistics",
-        events.alias("events"),
+        *[c.alias(name) for name, c in state.items()],
+        *([F.col("statistics"), events.alias("events")] if with_lists else []),
     )
-    order = Window.partitionBy("match_id").orderBy(
-        "snapshot_ts", "received_at", "file_name", F.desc("n_statistics"), F.desc("_n_values"),
-        F.desc_nulls_last("_sum_values"), F.desc("n_events"), F.desc("n_periods"),
+    preference = F.struct(
+        F.col("received_at").alias("r"), F.col("file_name").alias("f"),
+        (-F.coalesce(F.size("statistics"), F.lit(0))).alias("ns"), (-n_values).alias("nv"),
+        (-F.coalesce(sum_values, F.lit(0.0))).alias("sv"),
+        (-F.coalesce(F.size("events"), F.lit(0))).alias("ne"), (-F.coalesce(F.size("periods"), F.lit(0))).alias("np"),
     )
-    previous = F.lag("snapshot_ts").over(order)
+    good = polls.where(response_kind(polls) == F.lit("ok"))
     return (
-        good.withColumn("_first", previous.isNull() | (previous != F.col("snapshot_ts")))
-        .where("_first")
-        .drop("_first", "_n_values", "_sum_values")
+        good.groupBy(F.col("id").alias("match_id"), snapshot_time().alias("snapshot_ts"))
+        .agg(F.min_by(payload, preference).alias("s"))
+        .select("match_id", "snapshot_ts", "s.*")
     )
 
 

@@ -117,6 +117,7 @@ def ingest_polls(inputs: Inputs, store: Store, polls: DataFrame | None = None) -
     )
     store.append_if_absent(rows, "snapshot_outcomes")
     outcomes.unpersist()
+    data.loaded.unpersist()
     return stored_outcomes(store, batch)
 
 

@@ -62,17 +62,17 @@ def live_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 def long_statistics(spark: SparkSession, folder: str) -> DataFrame:
     data = _data(spark, folder)
-    return sn.long_statistics(data.clocked, data.types)
+    return sn.long_statistics(data.snapshot_lists, data.types)
 
 
 def minute_stats(spark: SparkSession, folder: str) -> DataFrame:
     data = _data(spark, folder)
-    return sn.minute_stats(data.clocked, data.types)
+    return sn.minute_stats(data.snapshot_lists, data.types)
 
 
 def typed_events(spark: SparkSession, folder: str) -> DataFrame:
     data = _data(spark, folder)
-    return sn.typed_events(data.clocked, data.types).select(*sn.TYPED_EVENT_COLUMNS)
+    return sn.typed_events(data.snapshot_lists, data.types).select(*sn.TYPED_EVENT_COLUMNS)
 
 
 def match_lifecycle(spark: SparkSession, folder: str) -> DataFrame:

@@ -82,11 +82,21 @@ class MatchData:
 
     @cached_property
     def snapshots(self) -> DataFrame:
-        return rs.valid_snapshots(self._polls)
+        """Valid snapshots with clock, state and list sizes (no lists).
+
+        Projected from the same aggregate as ``snapshot_lists``, so a plan needing both reuses one
+        exchange and both always agree on the winning row.
+        """
+        return self.snapshot_lists.drop("statistics", "events")
 
     @cached_property
     def clocked(self) -> DataFrame:
-        return sn.with_clock(self.snapshots)
+        return self.snapshots
+
+    @cached_property
+    def snapshot_lists(self) -> DataFrame:
+        """Valid snapshots with their statistics and event lists (the same winners as ``snapshots``)."""
+        return rs.valid_snapshots(self._polls, with_lists=True)
 
     @cached_property
     def outcomes(self) -> DataFrame:
@@ -96,7 +106,9 @@ class MatchData:
 
     @cached_property
     def loaded(self) -> DataFrame:
-        return self.outcomes.where(F.col("outcome") == F.lit("loaded"))
+        """Loaded snapshots with their lists: the input of stored stats, events and players."""
+        loaded = ev.snapshot_outcomes(self.snapshot_lists, self.seeded).where(F.col("outcome") == F.lit("loaded"))
+        return loaded.persist(StorageLevel.MEMORY_AND_DISK) if self._persist else loaded
 
     @cached_property
     def events(self) -> DataFrame:
