@@ -119,7 +119,8 @@ def valid_snapshots(polls: DataFrame, with_lists: bool = True) -> DataFrame:
         (-F.coalesce(F.size("events"), F.lit(0))).alias("ne"), (-F.coalesce(F.size("periods"), F.lit(0))).alias("np"),
         # last resort between versions alike in all of the above: a content hash, so the pick never
         # depends on input order
-        F.xxhash64("statistics", events).alias("h"),
+        F.xxhash64("statistics", events, F.transform("periods", lambda p: F.map_entries(p)), "result_info")
+        .alias("h"),
     )
     good = polls.where(response_kind(polls) == F.lit("ok"))
     return (

@@ -37,11 +37,11 @@ def classify_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stamp_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    return rs.stamp_snapshots(_data(spark, folder).snapshots)
+    return rs.stamp_snapshots(_data(spark, folder).light_snapshots)
 
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
-    return rs.late_arrivals(_data(spark, folder).snapshots)
+    return rs.late_arrivals(_data(spark, folder).light_snapshots)
 
 
 def type_map(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,15 +49,15 @@ def type_map(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def period_clock(spark: SparkSession, folder: str) -> DataFrame:
-    return sn.period_clock(_data(spark, folder).clocked)
+    return sn.period_clock(_data(spark, folder).light_snapshots)
 
 
 def match_flags(spark: SparkSession, folder: str) -> DataFrame:
-    return sn.match_flags(_data(spark, folder).clocked)
+    return sn.match_flags(_data(spark, folder).light_snapshots)
 
 
 def live_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    return sn.live_snapshots(_data(spark, folder).clocked)
+    return sn.live_snapshots(_data(spark, folder).light_snapshots)
 
 
 def long_statistics(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,7 +76,7 @@ def typed_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def match_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
-    return _data(spark, folder).lifecycle
+    return cat.match_lifecycle(_data(spark, folder).light_snapshots)
 
 
 # ---- fixtures and catalogue ----------------------------------------------------------------
@@ -126,7 +126,7 @@ def select_match(spark: SparkSession, folder: str) -> DataFrame:
 
 def match_window(spark: SparkSession, folder: str) -> DataFrame:
     data = _data(spark, folder)
-    return cat.match_window(data.snapshots, data.catalog)
+    return cat.match_window(data.light_snapshots, data.catalog)
 
 
 # ---- stored tables (pure plan) -------------------------------------------------------------

@@ -93,6 +93,15 @@ class MatchData:
     def clocked(self) -> DataFrame:
         return self.snapshots
 
+    @cached_property
+    def light_snapshots(self) -> DataFrame:
+        """The same winners as ``snapshots`` from an aggregate that never carries the lists.
+
+        For results that need only a snapshot's clock, state and sizes; plans that also need the lists
+        use ``snapshots``, which shares one exchange with ``snapshot_lists``.
+        """
+        return rs.valid_snapshots(self._polls, with_lists=False)
+
     @cached_property
     def snapshot_lists(self) -> DataFrame:
         """Valid snapshots with their statistics and event lists (the same winners as ``snapshots``)."""
