@@ -38,9 +38,10 @@ TABLES = {
 }
 
 
-# Tables keyed by an event id whose stored partition is the event's first snapshot date: a match can
-# run past midnight, so a later appearance may land one date after the stored row.
-LOOK_BACK_ONE_DAY = {"goal_alerts", "match_event"}
+# Tables keyed by an event id whose stored partition is the event's first snapshot date. A match can
+# run past midnight, so another appearance of the event (a later poll, or a late-landed earlier one)
+# may fall one date before or after the stored row.
+LOOK_AROUND_ONE_DAY = {"goal_alerts", "match_event"}
 
 
 @dataclass(frozen=True)
@@ -83,9 +84,9 @@ class Store:
             target = stored
             if partition:
                 touched = rows.select(partition).distinct()
-                if table in LOOK_BACK_ONE_DAY:
-                    touched = touched.select(F.explode(F.array(F.col(partition), F.date_sub(partition, 1)))
-                                             .alias(partition)).distinct()
+                if table in LOOK_AROUND_ONE_DAY:
+                    days = F.array(F.date_sub(partition, 1), F.col(partition), F.date_add(partition, 1))
+                    touched = touched.select(F.explode(days).alias(partition)).distinct()
                 target = stored.join(touched, partition, "left_semi")
             target = target.select(*[F.col(k).alias(f"_stored_{k}") for k in keys])
             cond = [rows[k].eqNullSafe(target[f"_stored_{k}"]) for k in keys]
