@@ -197,3 +197,21 @@ def stat_series(timeline: DataFrame, stat: str, minute: int) -> DataFrame:
         "match_id", "match_minute", F.lit(name).alias("stat"),
         F.col(f"{name}_home").cast("int").alias("home"), F.col(f"{name}_away").cast("int").alias("away"),
     )
+
+
+def match_gaps(stats: DataFrame) -> DataFrame:
+    """Per match, each run of minutes with no stored stats row between two stored minutes.
+
+    ``after_minute`` and ``before_minute`` are the stored minutes around the gap; ``missing`` is how
+    many minutes are absent. Row-based windows (deltas, momentum, radar) stretch across these gaps.
+    """
+    minutes = one_row_per_minute(stats).select("match_id", "match_minute").where(F.col("match_minute").isNotNull())
+    previous = F.lag("match_minute").over(by_minute())
+    return (
+        minutes.withColumn("after_minute", previous)
+        .where(F.col("match_minute") - F.col("after_minute") > 1)
+        .select(
+            "match_id", "after_minute", F.col("match_minute").alias("before_minute"),
+            (F.col("match_minute") - F.col("after_minute") - 1).alias("missing"),
+        )
+    )

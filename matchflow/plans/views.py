@@ -193,6 +193,10 @@ def one_row_per_minute(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def match_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return tl.match_gaps(_analytics(spark, folder).stats)
+
+
 def event_counts(spark: SparkSession, folder: str) -> DataFrame:
     return _analytics(spark, folder).counts
 

@@ -26,17 +26,22 @@ EVENTS = [(1, 3, "goal", HOME), (2, 5, "penalty", AWAY), (3, 8, "goal", AWAY)]
 
 
 @pytest.fixture(scope="module")
-def timeline(spark):
+def stats(spark):
     schema = "match_id bigint, snapshot_ts timestamp, half int, match_minute int, " + ", ".join(
         f"{c} int" for c in STAT_COLUMNS)
     start = dt.datetime(2024, 3, 2, 15, 0)
-    stats = []
+    rows = []
     for minute, att, dan, sho in ROWS:
         values = {c: None for c in STAT_COLUMNS}
         values.update(attacks_home=att[0], attacks_away=att[1], danger_attacks_home=dan[0],
                       danger_attacks_away=dan[1], shots_home=sho[0], shots_away=sho[1], possession_home=50)
-        stats.append((1, start + dt.timedelta(minutes=minute), 1, minute, *[values[c] for c in STAT_COLUMNS]))
-    stats_df = spark.createDataFrame(stats, schema)
+        rows.append((1, start + dt.timedelta(minutes=minute), 1, minute, *[values[c] for c in STAT_COLUMNS]))
+    return spark.createDataFrame(rows, schema)
+
+
+@pytest.fixture(scope="module")
+def timeline(spark, stats):
+    stats_df = stats
     first_seen = spark.createDataFrame(
         [(eid, 1, minute, 1, name, team) for eid, minute, name, team in EVENTS],
         "match_event_id bigint, match_id bigint, match_minute int, half int, type_name string, team_id bigint")
@@ -90,3 +95,8 @@ def test_stat_series_rejects_unknown_names(timeline):
     assert tl.stat_series(timeline, " Shots ", 4).count() == 4
     with pytest.raises(ValueError):
         tl.stat_series(timeline, "xg", 4)
+
+
+def test_match_gaps(stats):
+    gaps = [(r["after_minute"], r["before_minute"], r["missing"]) for r in tl.match_gaps(stats).collect()]
+    assert gaps == [(6, 8, 1)]
