@@ -265,3 +265,25 @@ def report_html(facts: DataFrame, chosen: DataFrame, generated_at: str) -> DataF
         F.when(v.isNotNull(), F.lit("reply")).otherwise(F.lit("facts_only")).alias("source"),
         "score_home", "score_away", html.alias("html"),
     )
+
+
+def team_form(results: DataFrame) -> DataFrame:
+    """Per team, competition and season: finished matches, wins, draws, losses, goals for and against.
+
+    Each finished match contributes one row per side (home and away), then one aggregation by team.
+    """
+    sides = F.array(
+        F.struct(F.col("home_team").alias("team"), F.col("score_home").alias("goals_for"),
+                 F.col("score_away").alias("goals_against")),
+        F.struct(F.col("away_team").alias("team"), F.col("score_away").alias("goals_for"),
+                 F.col("score_home").alias("goals_against")),
+    )
+    rows = results.select("season_name", "competition_name", F.inline(sides))
+    return rows.groupBy("season_name", "competition_name", "team").agg(
+        F.count("*").alias("matches"),
+        F.count_if(F.col("goals_for") > F.col("goals_against")).alias("wins"),
+        F.count_if(F.col("goals_for") == F.col("goals_against")).alias("draws"),
+        F.count_if(F.col("goals_for") < F.col("goals_against")).alias("losses"),
+        F.sum("goals_for").cast("bigint").alias("goals_for"),
+        F.sum("goals_against").cast("bigint").alias("goals_against"),
+    )

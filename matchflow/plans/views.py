@@ -275,6 +275,10 @@ def match_results(spark: SparkSession, folder: str) -> DataFrame:
     return _analytics(spark, folder).results
 
 
+def team_form(spark: SparkSession, folder: str) -> DataFrame:
+    return rp.team_form(_analytics(spark, folder).results)
+
+
 def live_match_board(spark: SparkSession, folder: str) -> DataFrame:
     a = _analytics(spark, folder)
     return cat.live_match_board(a.data.clocked, a.data.catalog, a.timeline)

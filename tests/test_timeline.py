@@ -100,3 +100,15 @@ def test_stat_series_rejects_unknown_names(timeline):
 def test_match_gaps(stats):
     gaps = [(r["after_minute"], r["before_minute"], r["missing"]) for r in tl.match_gaps(stats).collect()]
     assert gaps == [(6, 8, 1)]
+
+
+def test_team_form_counts_both_sides(spark):
+    from matchflow.operators.reports import team_form
+
+    results = spark.createDataFrame(
+        [("S1", "League", "Reds", "Blues", 2, 1), ("S1", "League", "Blues", "Greens", 0, 0)],
+        "season_name string, competition_name string, home_team string, away_team string, score_home bigint, "
+        "score_away bigint")
+    form = {r["team"]: (r["matches"], r["wins"], r["draws"], r["losses"], r["goals_for"], r["goals_against"])
+            for r in team_form(results).collect()}
+    assert form == {"Reds": (1, 1, 0, 0, 2, 1), "Blues": (2, 0, 1, 1, 1, 2), "Greens": (1, 0, 1, 0, 0, 0)}
