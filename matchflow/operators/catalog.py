@@ -187,3 +187,15 @@ def live_match_board(clocked: DataFrame, catalog: DataFrame, timeline: DataFrame
         F.coalesce(F.col("score.score_home"), F.lit(0)).cast("bigint").alias("score_home"),
         F.coalesce(F.col("score.score_away"), F.lit(0)).cast("bigint").alias("score_away"),
     )
+
+
+def player_involvement(events: DataFrame) -> DataFrame:
+    """Per player and match: goals, yellow and red cards, substitutions and all events credited."""
+    return events.groupBy("match_id", "player_id").agg(
+        F.first("player_name", ignorenulls=True).alias("player_name"),
+        F.count_if(F.col("type_name") == F.lit("goal")).alias("goals"),
+        F.count_if(F.col("type_name") == F.lit("yellowcard")).alias("yellowcards"),
+        F.count_if(F.col("type_name") == F.lit("redcard")).alias("redcards"),
+        F.count_if(F.col("type_name") == F.lit("substitution")).alias("substitutions"),
+        F.count("*").alias("events"),
+    )

@@ -254,6 +254,10 @@ def match_events(spark: SparkSession, folder: str) -> DataFrame:
     return _analytics(spark, folder).match_events
 
 
+def player_involvement(spark: SparkSession, folder: str) -> DataFrame:
+    return cat.player_involvement(_analytics(spark, folder).match_events)
+
+
 def event_feed(spark: SparkSession, folder: str) -> DataFrame:
     a = _analytics(spark, folder)
     return cat.event_feed(a.match_events, a.data.header)

@@ -112,3 +112,14 @@ def test_team_form_counts_both_sides(spark):
     form = {r["team"]: (r["matches"], r["wins"], r["draws"], r["losses"], r["goals_for"], r["goals_against"])
             for r in team_form(results).collect()}
     assert form == {"Reds": (1, 1, 0, 0, 2, 1), "Blues": (2, 0, 1, 1, 1, 2), "Greens": (1, 0, 1, 0, 0, 0)}
+
+
+def test_player_involvement(spark):
+    from matchflow.operators.catalog import player_involvement
+
+    events = spark.createDataFrame(
+        [(1, 7, 9, "goal", "Made Up"), (2, 7, 9, "yellowcard", "Made Up"), (3, 8, 9, "substitution", None)],
+        "match_event_id bigint, player_id bigint, match_id bigint, type_name string, player_name string")
+    got = {r["player_id"]: (r["goals"], r["yellowcards"], r["substitutions"], r["events"])
+           for r in player_involvement(events).collect()}
+    assert got == {7: (1, 1, 0, 2), 8: (0, 0, 1, 1)}
