@@ -69,7 +69,7 @@ def _file(rows: DataFrame, id_name: str, tables: int, axes: int) -> DataFrame:
     return usable.mapInPandas(filed, f"{FILED}, {id_name} long, vector binary")
 
 
-def find_neighbours(queries: DataFrame, rows: DataFrame, k: int = 5, tables: int = 8, probes: int = 8) -> DataFrame:
+def find_neighbours(queries: DataFrame, rows: DataFrame, k: int = 5, tables: int = 12, probes: int = 8) -> DataFrame:
     """The k nearest rows of each query: query_id, rank from 1, vec_id, score, nearest first, ties to the smaller vec_id.
 
     Both inputs need vec_id and embedding; other columns are left out. A row with the query's own id is no

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchflow.llm import bpe, chat, line_dedup, neighbours, pii, sharding
+from matchflow.llm import bpe, chat, decontamination, line_dedup, neighbours, pii, quality, sharding
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -77,3 +77,14 @@ def find_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 5 nearest vectors of every 50th vector."""
     rows = table(spark, folder, "embeddings")
     return neighbours.find_neighbours(rows.where(F.col("vec_id") % 50 == 0), rows)
+
+
+def grade_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The expected grade of every document and whether it is good enough to keep."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return quality.grade_documents(docs, table(spark, folder, "labels")).drop("text")
+
+
+def find_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and the edits between them."""
+    return decontamination.find_contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
