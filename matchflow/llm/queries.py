@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchflow.llm import bpe, chat, decontamination, line_dedup, neighbours, pii, quality, sharding
+from matchflow.llm import bpe, chat, decontamination, line_dedup, neighbours, pii, quality, sharding, wrappers
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -88,3 +88,9 @@ def grade_documents(spark: SparkSession, folder: str) -> DataFrame:
 def find_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and the edits between them."""
     return decontamination.find_contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = wrappers.extract_pages(table(spark, folder, "pages"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
