@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchflow.llm import bpe, chat, decontamination, line_dedup, neighbours, pii, quality, sharding, wrappers
+from matchflow.llm import bpe, chat, decontamination, line_dedup, neighbours, pii, quality, sharding, shingle_join, wrappers
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -94,3 +94,8 @@ def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     pages = wrappers.extract_pages(table(spark, folder, "pages"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the group of near copies that it belongs to."""
+    return shingle_join.group_near_duplicates(table(spark, folder, "documents"))
