@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchflow.llm.storage import stored
 from matchflow.session import new_work_path
 
 SPACE = b" \t\n\v\f\r"
@@ -85,8 +86,10 @@ class LineRuns:
         """Per document, the keys it must lose: those in min_docs documents or more of which it isn't the last."""
         pairs = self.pairs()
         repeated = pairs.groupBy("key").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper"))
+        # Stored, so that the join has exchanges of its own and a very common line is split between tasks.
+        repeated = stored(repeated.where(F.col("n_docs") >= min_docs), "repeated-lines")
         return (
-            pairs.join(repeated.where(F.col("n_docs") >= min_docs), "key")
+            pairs.join(repeated, "key")
             .where(F.col("doc_id") < F.col("keeper"))
             .groupBy("doc_id").agg(F.collect_list("key").alias("drop_keys"))
         )
