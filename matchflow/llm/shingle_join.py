@@ -6,9 +6,10 @@ little in common are dropped by counting. The rest is decided by a prefix tree:
 one document stand in a tree of their ordered shingles, a walk counts the overlap once for all sets
 that share a path, and leaves a branch when the shingles to come can't reach the threshold.
 
-Only components are asked for, so pairs within a family of near copies are not all compared: each set is
-compared with the leader that it shares most prefix shingles with, sets with different leaders with each
-other, and sets that turn out unlike their leader with the rest of its family.
+Only components are asked for, so pairs within a family of near copies are not all compared: each likely
+copy is compared with its leader, the set that it shares most prefix shingles with, and sets of different
+families with each other. Where a set turns out unlike its leader, the parts that its family falls into
+are compared too.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ WORDS = 5
 #: Shingles in more than this share of all documents (but at least FREQUENT_LEAST) go last in the order.
 FREQUENT_SHARE = 1 / 5000
 FREQUENT_LEAST = 16
+#: The share of its prefix that a set must share with another to be taken for its near copy before they are compared.
+LIKELY_COPY = 0.8
 #: Sets that one task compares with a document at a time.
 FAMILY_BLOCK = 512
 
@@ -68,8 +71,10 @@ class Shingler:
         count = min(WORDS, len(words))
         whole = np.full(len(words) - count + 1, count, dtype=np.uint64)
         for first in range(count):
-            whole = _mix(whole * FACTOR + words[first:first + len(whole)])
-        return np.unique(whole)
+            whole = whole * FACTOR + words[first:first + len(whole)]
+        whole = _mix(whole)
+        whole.sort()
+        return whole[np.concatenate(([True], whole[1:] != whole[:-1]))]
 
 
 def prefix_length(size: int) -> int:
@@ -206,28 +211,35 @@ def link_sets(docs: DataFrame, sets: DataFrame, n_docs: int) -> DataFrame:
         prefixes(docs, frequent_shingles(docs, n_docs))
         .withColumns({"leader": F.expr(f"min(set_key) OVER ({of_shingle})"), "last": F.expr(f"max(set_key) OVER ({of_shingle})")})
         .where("leader < last").drop("last").distinct(), "shared-shingles")
-    sizes = met.select(F.col("set_key").alias("leader"), F.col("size").alias("leader_size")).distinct()
+    prefix = F.col("size") - F.ceil(F.col("size") * 3 / 4) + 1
     led = (met.where("leader <> set_key").groupBy("set_key", "size", "leader").agg(F.count("*").alias("shared"))
-           .join(sizes, "leader").where(_enough(F.col("shared"), F.col("size"), F.col("leader_size")))
-           .groupBy("set_key").agg(F.max(F.struct("shared", "leader"))["leader"].alias("label")))
-    led = stored(led, "leaders")
-    labelled = stored(met.drop("leader").join(led, "set_key", "left").withColumn("label", F.coalesce("label", "set_key")), "labelled-shingles")
+           .where(F.col("shared") >= LIKELY_COPY * prefix)
+           .groupBy("set_key").agg(F.max(F.struct("shared", "leader"))["leader"].alias("leader")))
+    to_leader = stored(led.select(F.col("leader").alias("a"), F.col("set_key").alias("b")), "leaders")
 
-    def meeting(left: DataFrame, right: DataFrame, condition: str) -> DataFrame:
+    def in_families(rows: DataFrame, edges: DataFrame, name: str) -> DataFrame:
+        """The rows with the component of their set as a column; a set without edges is its own."""
+        components = connected_components(edges).select(F.col("node").alias("set_key"), F.col("component").alias(name))
+        return stored(rows.join(components, "set_key", "left").withColumn(name, F.coalesce(name, "set_key")), "shingles-by-family")
+
+    def meeting(rows: DataFrame, condition: str) -> DataFrame:
         """Pairs of sets that share enough prefix shingles."""
-        pairs = left.alias("x").join(right.alias("y"), F.expr(
-            f"x.shingle = y.shingle AND 4 * least(x.size, y.size) >= 3 * greatest(x.size, y.size) AND {condition}"))
+        pairs = rows.alias("x").join(rows.alias("y"), F.expr(
+            f"x.shingle = y.shingle AND x.set_key < y.set_key AND 4 * least(x.size, y.size) >= 3 * greatest(x.size, y.size) AND {condition}"))
         counted = pairs.groupBy(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b"), F.col("x.size").alias("a_size"),
                                 F.col("y.size").alias("b_size")).agg(F.count("*").alias("shared"))
         return counted.where(_enough(F.col("shared"), F.col("a_size"), F.col("b_size"))).select("a", "b")
 
-    to_leader = led.select(F.col("label").alias("a"), F.col("set_key").alias("b"))
-    across = meeting(labelled, labelled, "x.label <> y.label AND x.set_key < y.set_key")
-    links = stored(similar_pairs(stored(to_leader.union(across).distinct(), "set-pairs"), docs, sets), "set-links")
-    unlike = to_leader.join(links, ["a", "b"], "left_anti").select(F.col("b").alias("set_key"))
-    apart = labelled.join(unlike, "set_key", "left_semi")
-    within = stored(meeting(apart, labelled, "x.label = y.label AND x.set_key <> y.set_key"), "set-pairs")
-    return links if within.isEmpty() else links.union(stored(similar_pairs(within, docs, sets), "set-links"))
+    grouped = in_families(met.drop("leader"), to_leader, "family")
+    across = meeting(grouped, "x.family <> y.family")
+    links = stored(similar_pairs(stored(to_leader.union(across), "set-pairs"), docs, sets), "set-links")
+    unlike = to_leader.join(links, ["a", "b"], "left_anti")
+    if unlike.isEmpty():
+        return links
+    broken = grouped.join(unlike.select(F.col("b").alias("set_key")), "set_key", "left_semi").select("family").distinct()
+    parts = in_families(grouped.join(broken, "family", "left_semi"), links, "part")
+    within = stored(meeting(parts, "x.family = y.family AND x.part <> y.part"), "set-pairs")
+    return links.union(stored(similar_pairs(within, docs, sets), "set-links"))
 
 
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
