@@ -40,10 +40,9 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents as token ids, with whether the ids decode to the text again."""
-    ranks = bpe.load_ranks()
-    encoded = docs.select("doc_id", "lang", "source", "text", bpe.encode("text", ranks).alias("ids"))
-    intact = bpe.decode("ids", ranks) == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select("doc_id", "lang", "source", "ids", F.size("ids").cast("long").alias("n_tokens"), intact.alias("intact"))
+    intact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    return bpe.encode_documents(docs, bpe.load_ranks()).select(
+        "doc_id", "lang", "source", "ids", F.size("ids").cast("long").alias("n_tokens"), intact.alias("intact"))
 
 
 STAGES = [

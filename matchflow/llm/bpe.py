@@ -16,14 +16,16 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 #: The split pattern of the byte-level vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: Distinct words whose ids a task remembers; beyond it the memory starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
+#: Characters of text whose ids a task hands over at a time.
+FRAME_CHARS = 2_000_000
 SHORT = 64
 
 
@@ -83,31 +85,37 @@ def _merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-def encode(text: Column | str, ranks: dict[bytes, int], pattern: str = PATTERN) -> Column:
-    """The ids of each text as array<int>. A null or empty text has none; texts of any length are encoded whole."""
-    @F.pandas_udf("array<int>")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        words_of, known = regex.compile(pattern).findall, {}
-        for texts in batches:
-            out = []
-            for text in texts:
-                words = words_of(text) if text else []
-                for word in set(words).difference(known):
-                    known[word] = array("i", merge_word(word.encode("utf-8", "replace"), ranks)).tobytes()
-                out.append(np.frombuffer(b"".join(map(known.__getitem__, words)), dtype=np.int32))
-                if len(known) > REMEMBERED_WORDS:
-                    known.clear()
-            yield pd.Series(out, dtype=object)
+class Words(dict):
+    """The packed ids of words, merged when first asked for."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        super().__init__()
+        self.ranks = ranks
 
-    return ids(text)
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = array("i", merge_word(word.encode("utf-8", "replace"), self.ranks)).tobytes()
+        return ids
 
 
-def decode(ids: Column | str, ranks: dict[bytes, int]) -> Column:
-    """The bytes that token ids stand for, their pieces joined. Null gives null; an unknown id is an error."""
-    pieces = {rank: piece for piece, rank in ranks.items()}
+def encode_documents(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) -> DataFrame:
+    """The documents with two more columns: ids (array<int>) and decoded (binary), the ids' pieces joined again.
 
-    @F.pandas_udf("binary")
-    def joined(rows: pd.Series) -> pd.Series:
-        return pd.Series([None if row is None else b"".join(map(pieces.__getitem__, row.tolist())) for row in rows], dtype=object)
+    Needs text; columns named ids and decoded are replaced, others pass through. A null or empty text has
+    no ids and decodes to no bytes. Texts are encoded whole, whatever their length. Repeated rows are
+    encoded alike. No rows give no rows.
+    """
+    kept = docs.select([c for c in docs.columns if c not in ("ids", "decoded")])
+
+    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        words_of, known = regex.compile(pattern).findall, Words(ranks)
+        pieces = {rank: piece for piece, rank in ranks.items()}
+        for batch in batches:
+            size = batch["text"].str.len().fillna(0).cumsum()
+            for _, part in batch.groupby(size // FRAME_CHARS, sort=False):
+                ids = [np.frombuffer(b"".join(map(known.__getitem__, words_of(text or ""))), dtype=np.int32) for text in part["text"]]
+                yield part.assign(ids=ids, decoded=[b"".join(map(pieces.__getitem__, row.tolist())) for row in ids])
+                if len(known) > REMEMBERED_WORDS:
+                    known.clear()
 
-    return joined(ids)
+    schema = StructType([*kept.schema.fields, StructField("ids", ArrayType(IntegerType())), StructField("decoded", BinaryType())])
+    return kept.mapInPandas(encoded, schema)

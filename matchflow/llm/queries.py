@@ -47,13 +47,12 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as token ids, and the ids decoded again."""
-    ranks = bpe.load_ranks()
-    encoded = table(spark, folder, "documents").select("doc_id", bpe.encode("text", ranks).alias("ids"))
+    encoded = bpe.encode_documents(table(spark, folder, "documents").select("doc_id", "text"), bpe.load_ranks())
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
