@@ -29,8 +29,9 @@ WORDS = 5
 #: Shingles in more than this share of all documents (but at least FREQUENT_LEAST) go last in the order.
 FREQUENT_SHARE = 1 / 5000
 FREQUENT_LEAST = 16
-#: The share of its prefix that a set must share with another to be taken for its near copy before they are compared.
-LIKELY_COPY = 0.8
+#: The share of its prefix that a set must share with another to be taken for its near copy before they are compared:
+#: what similar sets have in common there at least, if their other shingles all come first.
+LIKELY_COPY = 0.4
 #: Sets that one task compares with a document at a time.
 FAMILY_BLOCK = 512
 
