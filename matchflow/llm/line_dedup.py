@@ -140,7 +140,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3,
         runs.add(batch)
     drops = runs.to_drop(min_docs).withColumnRenamed("doc_id", "drop_doc_id")
     columns = [c for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
-    joined = docs.select(*columns, "text").join(drops, F.col("doc_id") == F.col("drop_doc_id"), "left")
+    own = docs.select(*columns, "text")
     without = F.pandas_udf(_without, "text string, n_lines long, n_dropped long")
-    cleaned = joined.select(*columns, without("text", "drop_keys").alias("cleaned"))
+    cleaned = own.join(drops, own["doc_id"] == drops["drop_doc_id"], "left").select(
+        *[own[c] for c in columns], without(own["text"], drops["drop_keys"]).alias("cleaned"))
     return cleaned.select(*columns, "cleaned.text", "cleaned.n_lines", "cleaned.n_dropped")
