@@ -2,7 +2,8 @@
 
 Accepted forms: ``YYYY-MM-DD HH:MM:SS`` (UTC) and ISO 8601 date-times in extended
 (``2025-06-13T19:00:00``) or basic (``20250613T190000``) form, with an optional fraction and an
-optional ``Z`` or ``+HH:MM`` offset; an ISO date alone means midnight. Everything else is null.
+optional ``Z`` or ``+HH:MM`` offset after the time; an ISO date alone means midnight. Everything else
+is null, also surrounding white space, a leap second and an offset with more than 59 minutes.
 """
 
 from __future__ import annotations
@@ -11,9 +12,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Groups: 1 year, 2 month, 3 day, 4 hour, 5 minute, 6 second, 7 fraction, 8 offset.
-_PLAIN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})()()$"
-_EXTENDED = r"^(\d{4})-(\d{2})-(\d{2})(?:T(\d{2}):(\d{2})(?::(\d{2})(?:[.,](\d+))?)?)?(Z|[+-]\d{2}:\d{2})?$"
-_BASIC = r"^(\d{4})(\d{2})(\d{2})(?:T(\d{2})(\d{2})(?:(\d{2})(?:[.,](\d+))?)?)?(Z|[+-]\d{2}:\d{2})?$"
+_OFFSET = r"(Z|[+-]\d{2}:[0-5]\d)?"
+_PLAIN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)()()\z"
+_EXTENDED = rf"^(\d{{4}})-(\d{{2}})-(\d{{2}})(?:T(\d{{2}}):(\d{{2}})(?::([0-5]\d)(?:[.,](\d+))?)?{_OFFSET})?\z"
+_BASIC = rf"^(\d{{4}})(\d{{2}})(\d{{2}})(?:T(\d{{2}})(\d{{2}})(?:([0-5]\d)(?:[.,](\d+))?)?{_OFFSET})?\z"
 
 
 def _part(text: Column, index: int) -> Column:

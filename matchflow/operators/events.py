@@ -113,7 +113,9 @@ def player_event_links(events: DataFrame, stored_events: DataFrame, stored_playe
         F.min_by("related_player_id", F.struct("snapshot_ts", "pos", "snapshot_match_id")).alias("_related")
     )
     related = known.select(F.col("player_id").alias("_related"), F.lit(True).alias("_known"))
-    return first.join(related, "_related", "left").select(
+    # Most events have no related player; a key of their own spreads those rows over all tasks.
+    spread = first.withColumn("_key", F.coalesce("_related", -F.col("match_event_id")))
+    return spread.join(related.withColumnRenamed("_related", "_key"), "_key", "left").select(
         "match_event_id", "player_id", F.when(F.col("_known"), F.col("_related")).alias("related_player_id")
     )
 

@@ -44,21 +44,14 @@ HEAVY_COLUMNS = ["periods", "statistics", "events", "corrupt_record"]
 
 
 def content_fingerprint() -> Column:
-    """Two 64-bit hashes of a row's bulky fields (lists and raw body), plus their sizes.
+    """SHA-256 of a row's bulky fields (lists and raw body) as JSON in which nulls stay visible.
 
     Rows are deduplicated on their light fields plus this fingerprint, so the bulky lists never
-    travel through the shuffle; two rows differing only in content collide with odds near 2^-128.
+    travel through the shuffle.
     """
-    periods = F.transform("periods", lambda p: F.map_entries(p))
-    bulky = [periods, F.col("statistics"), F.col("events"), F.col("corrupt_record")]
-    return F.struct(
-        F.xxhash64(*bulky).alias("h1"),
-        F.hash(*bulky).cast("bigint").alias("h2"),
-        F.size("periods").alias("n_periods"),
-        F.size("statistics").alias("n_statistics"),
-        F.size("events").alias("n_events"),
-        F.length("corrupt_record").alias("n_corrupt"),
-    )
+    periods = F.transform("periods", lambda p: F.map_entries(p)).alias("periods")
+    bulky = F.struct(periods, "statistics", "events", "corrupt_record")
+    return F.sha2(F.to_json(bulky, {"ignoreNullFields": "false"}), 256)
 
 
 def classify_responses(polls: DataFrame) -> DataFrame:

@@ -15,8 +15,10 @@ from matchflow.operators import fixtures as fx
 from matchflow.operators import reports as rp
 from matchflow.operators import responses as rs
 from matchflow.operators import snapshots as sn
+from matchflow.operators import summaries
 from matchflow.operators import timeline as tl
 from matchflow.plans.warehouse import Analytics, MatchData
+from matchflow.sources import responses as saved_responses
 
 DEFAULT_GENERATED_AT = "2025-06-01 00:00:00"
 SCOREBOARD_MINUTE = 45
@@ -317,3 +319,28 @@ def report_html(spark: SparkSession, folder: str) -> DataFrame:
 
 def match_reports(spark: SparkSession, folder: str) -> DataFrame:
     return _analytics(spark, folder).reports(DEFAULT_GENERATED_AT)
+
+
+# ---- summaries -----------------------------------------------------------------------------
+def ingest_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    data = _data(spark, folder)
+    fixtures = fx.seed_results(data.resolved)
+    return summaries.ingest_quality_report(data.responses, fixtures, data.ingest, data.violations)
+
+
+def possession_swings(spark: SparkSession, folder: str) -> DataFrame:
+    return summaries.possession_swings(tl.one_row_per_minute(_data(spark, folder).stats))
+
+
+def late_goal_share(spark: SparkSession, folder: str) -> DataFrame:
+    data = _data(spark, folder)
+    return summaries.late_goal_share(data.first_seen, data.first_ok)
+
+
+def event_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    data = _data(spark, folder)
+    return summaries.event_corrections(data.first_seen, data.snapshot_lists)
+
+
+def read_responses(spark: SparkSession, folder: str) -> DataFrame:
+    return saved_responses.read_responses(spark.read.parquet(f"{folder.rstrip('/')}/saved_responses.parquet"))

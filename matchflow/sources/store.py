@@ -38,10 +38,9 @@ TABLES = {
 }
 
 
-# Tables keyed by an event id whose stored partition is the event's first snapshot date. A match can
-# run past midnight, so another appearance of the event (a later poll, or a late-landed earlier one)
-# may fall one date before or after the stored row.
-LOOK_AROUND_ONE_DAY = {"goal_alerts", "match_event"}
+# Tables keyed by an event id. A match can be resumed days later and repeat its events, so a stored event
+# is looked up on every date; only the key column is read for that.
+ON_ANY_DATE = {"goal_alerts", "match_event"}
 
 
 @dataclass(frozen=True)
@@ -73,7 +72,8 @@ class Store:
 
         The caller passes at most one row per key. When the table has a partition column, the stored
         keys are first narrowed to the partitions this batch touches (a semi join, which lets Spark
-        prune partitions at run time), so the anti join does not scan the whole history.
+        prune partitions at run time), so the anti join does not scan the whole history. Tables in
+        ``ON_ANY_DATE`` are the exception.
         """
         keys, partition = TABLES[table]
         if partition and partition not in rows.columns:
@@ -82,12 +82,8 @@ class Store:
         fresh = rows
         if stored is not None:
             target = stored
-            if partition:
-                touched = rows.select(partition).distinct()
-                if table in LOOK_AROUND_ONE_DAY:
-                    days = F.array(F.date_sub(partition, 1), F.col(partition), F.date_add(partition, 1))
-                    touched = touched.select(F.explode(days).alias(partition)).distinct()
-                target = stored.join(touched, partition, "left_semi")
+            if partition and table not in ON_ANY_DATE:
+                target = stored.join(rows.select(partition).distinct(), partition, "left_semi")
             target = target.select(*[F.col(k).alias(f"_stored_{k}") for k in keys])
             cond = [rows[k].eqNullSafe(target[f"_stored_{k}"]) for k in keys]
             fresh = rows.join(target, cond, "left_anti")

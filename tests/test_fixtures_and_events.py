@@ -53,6 +53,13 @@ def test_parse_kickoff_forms(spark):
     assert out[6:] == [None] * 6
 
 
+def test_parse_kickoff_rejects_what_only_looks_like_a_time(spark):
+    texts = ["2025-06-13 19:00:00\n", "2025-06-13Z", "2025-06-13+01:00", "20250613+01:00", "2025-06-13 19:00:60",
+             "2025-06-13T19:00:60Z", "2025-06-13T19:00:00+01:99", "2025-06-13T19:00:00Z "]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert df.select(parse_kickoff(F.col("t")).alias("k")).where("k IS NOT NULL").count() == 0
+
+
 def test_flatten_picks_sides_by_location(spark):
     feed = frame(spark, "fixture_feed", [fixture(participants=[team(2, "Away FC", "away"), team(1, "Home FC", "home")])])
     row = fx.flatten_fixtures(feed).first()
@@ -103,15 +110,15 @@ def _events(spark, snapshot_events):
     return sn.typed_events(clocked, sn.type_map(frame(spark, "type_catalog", TYPES)))
 
 
-def test_players_union_main_and_related(spark):
-    def count(evs):
-        return ev.players(ev.player_candidates(_events(spark, [evs]))).count()
-
-    assert count([event(1, 18, 1, player=1, related=2, related_name="B")]) == 2
-    assert count([event(1, 18, 1, player=1, related=2, related_name="B"),
-                  event(2, 18, 2, player=1, related=3, related_name="C")]) == 3
-    assert count([event(1, 19, 1, player=2, related=None)]) == 1
-    assert count([event(1, 10, 1, player=None, name=None)]) == 0
+def test_players_come_from_main_and_related_columns(spark):
+    snapshots = [
+        [event(71, 14, 9, player=610, name="Ada Quill", related=644, related_name="Bo Tarn")],
+        [event(71, 14, 9, player=610, name="Ada Quill", related=644, related_name="Bo Tarn"),
+         event(72, 10, 12, player=None, name=None),  # a video check names nobody
+         event(73, 18, 30, player=644, name="B. Tarn", related=655, related_name=None)],  # an id without a name
+    ]
+    names = {r["player_id"]: r["player_name"] for r in ev.players(ev.player_candidates(_events(spark, snapshots))).collect()}
+    assert names == {610: "Ada Quill", 644: "Bo Tarn"}
 
 
 def test_player_name_first_write_wins_and_long_names_rejected(spark):

@@ -31,6 +31,12 @@ def test_classification_of_responses(spark):
     assert out["landing/1/1.json"]["kind"] == "ok"
 
 
+def test_rows_that_differ_only_in_a_null_both_count(spark):
+    with_value = poll(1, 10, statistics=[stat(1001, "home", None)])
+    without = {**with_value, "statistics": [{"type_id": 1001, "location": "home", "data": {"value": None}}]}
+    assert rs.classify_responses(frame(spark, "match_polls", [with_value, without, with_value])).count() == 2
+
+
 def test_stamp_keeps_earliest_landed_copy(spark):
     late_copy = poll(1, 3, file_name="z-late", received_delay=3600, statistics=[stat(1001, "home", 1.0)])
     first = poll(1, 3, file_name="a-first")
@@ -58,8 +64,10 @@ def test_active_period_cases(spark):
 
 
 def test_half_time_then_second_half(spark):
-    # first half stopped at 48, second half ticking at 46
-    assert _clock(spark, [period(1, 48, False), period(2, 46, True)])[:3] == (True, 2, 46)
+    # after three minutes of added time the second half runs, twelve minutes in
+    assert _clock(spark, [period(1, 45, False), period(2, 57, True)])[:3] == (True, 2, 57)
+    # listed the other way round, as the provider may do
+    assert _clock(spark, [period(2, 71, True), period(1, 47, False)])[:3] == (True, 2, 71)
 
 
 def test_started_key_with_null_value_counts(spark):
@@ -80,7 +88,7 @@ def test_flags(spark):
 
 def test_minute_stats_names_renames_and_averages(spark):
     stats = [
-        stat(1005, "home", 25.0), stat(1006, "away", 10.0), stat(1004, "home", 55.0), stat(1004, "away", 45.0),
+        stat(1005, "away", 7.0), stat(1006, "home", 312.0), stat(1004, "home", 61.0), stat(1004, "away", 39.0),
         stat(1003, "home", 3.0), stat(1003, "home", 4.0),  # repeated: averaged
         stat(1002, "neutral", 9.0), stat(999, "home", 7.0), stat(1001, "home", None), stat(1001, "away", 6.0),
     ]
@@ -88,13 +96,13 @@ def test_minute_stats_names_renames_and_averages(spark):
     clocked = sn.with_clock(rs.valid_snapshots(polls))
     types = sn.type_map(frame(spark, "type_catalog", TYPES))
     row = sn.minute_stats(clocked, types).first()
-    assert (row["tackles_home"], row["passes_away"], row["possession_home"]) == (25.0, 10.0, 55.0)
+    assert (row["tackles_away"], row["passes_home"], row["possession_home"]) == (7.0, 312.0, 61.0)
     assert row["shots_home"] == 3.5
     assert row["attacks_home"] is None and row["attacks_away"] == 6.0
     assert row["danger_attacks_home"] is None and row["danger_attacks_away"] is None
     long_rows = sn.long_statistics(clocked, types).collect()
     names = {r["pos"]: r["statistic_name"] for r in long_rows}
-    assert names[6] is None and names[7] is None and names[0] == "tackles_home"
+    assert names[6] is None and names[7] is None and names[0] == "tackles_away"
 
 
 def test_empty_statistics_give_typed_empty_rows(spark):

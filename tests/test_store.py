@@ -1,4 +1,4 @@
-"""The insert-if-absent store: keys stored in a neighbouring date partition are still found."""
+"""The insert-if-absent store: an event is found on whatever date it was stored."""
 
 from __future__ import annotations
 
@@ -29,3 +29,11 @@ def test_rows_with_null_keys_are_not_appended_twice(spark):
     store.append_if_absent(rows, "quarantine")
     store.append_if_absent(rows, "quarantine")
     assert store.read("quarantine").count() == 1
+
+
+def test_event_of_a_match_resumed_days_later_is_not_inserted_again(spark):
+    store = Store(spark, new_work_path(spark, "store"))
+    for day in (2, 5):
+        rows = spark.createDataFrame([(1, 9, dt.datetime(2024, 3, day, 15, 0)), (day, 9, dt.datetime(2024, 3, day, 15, 0))], SCHEMA)
+        store.append_if_absent(rows.dropDuplicates(["match_event_id"]), "match_event")
+    assert sorted(r["match_event_id"] for r in store.read("match_event").collect()) == [1, 2, 5]
