@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 18
 PARTS = regex.compile(r"\p{L}+|[^\s\p{L}\p{N}]+")
 REMEMBERED_WORDS = 400_000
+#: Labelled documents whose features are weighed at a time; it bounds the fit's working memory.
+FIT_BLOCK = 512
 
 
 def _bucket(feature: str) -> int:
@@ -80,26 +82,27 @@ def fit(features: list[np.ndarray], grades: np.ndarray, n_grades: int, steps: in
     thresholds, weights = np.log(share / (1 - share)), np.zeros(BUCKETS)
     if not len(features):
         return GradeModel(weights, thresholds)
-    rows = np.repeat(np.arange(len(features)), [len(f) for f in features])
-    used, columns = np.unique(np.concatenate(features), return_inverse=True)
-    w, w_sum, t_sum = np.zeros(len(used)), np.full(len(used), 1e-8), np.full(n_grades - 1, 1e-8)
-    own, n = np.arange(len(features)), len(features)
+    n, levels = len(features), np.arange(n_grades - 1)
+    blocks = [(grades[i:i + FIT_BLOCK], np.array([len(f) for f in features[i:i + FIT_BLOCK]]),
+               np.concatenate(features[i:i + FIT_BLOCK]).astype(np.intp)) for i in range(0, n, FIT_BLOCK)]
+    w_sum, t_sum = np.full(BUCKETS, 1e-8), np.full(n_grades - 1, 1e-8)
     for _ in range(steps):
-        scores = np.bincount(rows, w[columns], minlength=n)
-        below = np.pad(_logistic(thresholds[None, :] - scores[:, None]), ((0, 0), (1, 1)), constant_values=((0, 0), (0, 1)))
-        low, high = below[own, grades], below[own, grades + 1]
-        slope = np.bincount(columns, (high + low - 1)[rows], minlength=len(used)) / n
+        slope, rise = np.zeros(BUCKETS), np.zeros(n_grades - 1)
+        for own, lengths, columns in blocks:
+            scores, documents, filled = np.zeros(len(own)), np.arange(len(own)), lengths > 0
+            if len(columns):
+                scores[filled] = np.add.reduceat(weights[columns], (np.cumsum(lengths) - lengths)[filled])
+            below = np.pad(_logistic(thresholds[None, :] - scores[:, None]), ((0, 0), (1, 1)), constant_values=((0, 0), (0, 1)))
+            low, high = below[documents, own], below[documents, own + 1]
+            slope += np.bincount(columns, np.repeat(high + low - 1, lengths), minlength=BUCKETS) / n
+            bend = below[:, 1:-1] * (1 - below[:, 1:-1]) / np.maximum(high - low, 1e-9)[:, None]
+            rise += (bend * ((own[:, None] == levels) * 1.0 - (own[:, None] == levels + 1))).sum(axis=0) / n
         w_sum += slope**2
         step = rate / np.sqrt(w_sum)
-        w = w + step * slope
-        w = np.sign(w) * np.maximum(0, np.abs(w) - step * penalty)
-        likely = np.maximum(high - low, 1e-9)
-        bend = below[:, 1:-1] * (1 - below[:, 1:-1]) / likely[:, None]
-        levels = np.arange(n_grades - 1)
-        rise = (bend * ((grades[:, None] == levels) * 1.0 - (grades[:, None] == levels + 1))).mean(axis=0)
+        weights = weights + step * slope
+        weights = np.sign(weights) * np.maximum(0, np.abs(weights) - step * penalty)
         t_sum += rise**2
         thresholds = np.maximum.accumulate(thresholds + rate / np.sqrt(t_sum) * rise + 1e-6 * levels)
-    weights[used] = w
     return GradeModel(weights, thresholds)
 
 
