@@ -114,14 +114,15 @@ def train(docs: DataFrame, grades: DataFrame, n_grades: int, sample: int = 20_00
     """
     chosen = (grades.select("doc_id", "grade").dropna().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
 
-    @F.pandas_udf("array<int>")
+    @F.pandas_udf("binary")
     def buckets(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         features = Features()
         for texts in batches:
-            yield pd.Series([features(text) for text in texts], dtype=object)
+            yield pd.Series([features(text).tobytes() for text in texts], dtype=object)
 
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("grade", buckets("text").alias("buckets")).toPandas()
-    return fit([np.asarray(b, dtype=np.int32) for b in rows["buckets"]], rows["grade"].to_numpy(dtype=np.int64), n_grades)
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("grade", buckets("text").alias("buckets")).toArrow()
+    features = [np.frombuffer(own.as_py(), dtype=np.int32) for own in rows["buckets"]]
+    return fit(features, rows["grade"].to_numpy().astype(np.int64), n_grades)
 
 
 def grade_text(text: Column | str, model: GradeModel) -> Column:

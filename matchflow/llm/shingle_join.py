@@ -121,10 +121,10 @@ def frequent_shingles(docs: DataFrame, n_docs: int) -> tuple[np.ndarray, np.ndar
 
     least = max(FREQUENT_LEAST, int(n_docs * FREQUENT_SHARE))
     counted = docs.select("text").mapInPandas(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    rows = counted.where(F.col("n") >= least).toPandas()
-    shingles = rows["shingle"].to_numpy(dtype=np.int64).view(np.uint64)
+    rows = counted.where(F.col("n") >= least).toArrow()
+    shingles = rows["shingle"].to_numpy().view(np.uint64)
     order = np.argsort(shingles)
-    return shingles[order], np.log2(rows["n"].to_numpy(dtype=np.float64)[order]).astype(np.int8)
+    return shingles[order], np.log2(rows["n"].to_numpy()[order]).astype(np.int8)
 
 
 def prefixes(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
