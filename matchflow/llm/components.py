@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while now != before:
         both = current.union(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
-        large = larger_first(both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")))
+        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         least = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).union(least)
         current = stored(larger_first(small), "component-edges")
