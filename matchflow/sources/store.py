@@ -30,6 +30,7 @@ TABLES = {
     "player_match_event": (["match_event_id", "player_id"], None),
     "constraint_violations": (["table_name", "row_key", "rule"], None),
     "finished_snapshots": (["match_id", "snapshot_ts"], None),
+    "alert_outbox": (["match_event_id"], None),
     "alert_log": (["batch_id"], None),
     "live_feed": (["match_id", "snapshot_ts"], "snapshot_date"),
     "archive": (["file_name", "received_at", "match_id", "snapshot_ts"], "capture_date"),
