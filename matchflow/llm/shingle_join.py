@@ -6,10 +6,9 @@ little in common are dropped by counting. The rest is decided by a prefix tree:
 one document stand in a tree of their ordered shingles, a walk counts the overlap once for all sets
 that share a path, and leaves a branch when the shingles to come can't reach the threshold.
 
-Only components are asked for, so pairs within a family of near copies are not all compared: each likely
-copy is compared with its leader, the set that it shares most prefix shingles with, and sets of different
-families with each other. Where a set turns out unlike its leader, the parts that its family falls into
-are compared too.
+Only components are asked for, so the pairs within a group of near copies are not all compared. Each set is
+first compared with its leader, the set that it shares most prefix shingles with among those that have least
+of their own. Only sets that are in different components after that are compared with each other.
 """
 
 from __future__ import annotations
@@ -29,9 +28,6 @@ WORDS = 5
 #: Shingles in more than this share of all documents (but at least FREQUENT_LEAST) go last in the order.
 FREQUENT_SHARE = 1 / 5000
 FREQUENT_LEAST = 16
-#: The share of its prefix that a set must share with another to be taken for its near copy before they are compared:
-#: what similar sets have in common there at least, if their other shingles all come first.
-LIKELY_COPY = 0.4
 #: Sets that one task compares with a document at a time.
 FAMILY_BLOCK = 512
 
@@ -200,47 +196,60 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFra
 
 
 def _enough(shared: Column, a: Column, b: Column) -> Column:
-    """Whether sets of sizes a and b that share so many prefix shingles can still be similar."""
+    """Whether sets of sizes a and b that share at most so many prefix shingles can be similar."""
     rest = F.greatest(F.ceil(a * 3 / 4), F.ceil(b * 3 / 4)) - 1
-    return 7 * (shared + rest) >= 3 * (a + b)
+    return (4 * F.least(a, b) >= 3 * F.greatest(a, b)) & (7 * (shared + rest) >= 3 * (a + b))
 
 
-def link_sets(docs: DataFrame, sets: DataFrame, n_docs: int) -> DataFrame:
-    """Edges (a, b) between set keys that connect all similar sets, though not each pair of them."""
+def shared_prefixes(docs: DataFrame, n_docs: int) -> DataFrame:
+    """Prefix shingles that can matter: shingle, set_key, size, and how many shared ones the set holds.
+
+    A shingle counts as shared if another set has it in its prefix. Rows without a set of fitting size to
+    meet are left out: a set with too few shared shingles would only add work to every large group.
+    """
     of_shingle = "PARTITION BY shingle"
-    met = stored(
+    shared = stored(
         prefixes(docs, frequent_shingles(docs, n_docs))
-        .withColumns({"leader": F.expr(f"min(set_key) OVER ({of_shingle})"), "last": F.expr(f"max(set_key) OVER ({of_shingle})")})
-        .where("leader < last").drop("last").distinct(), "shared-shingles")
+        .withColumns({"first": F.expr(f"min(set_key) OVER ({of_shingle})"), "last": F.expr(f"max(set_key) OVER ({of_shingle})")})
+        .where("first < last").select("shingle", "set_key", "size").distinct()
+        .withColumn("held", F.expr("count(*) OVER (PARTITION BY set_key)")), "shared-shingles")
+    sizes = shared.select("shingle", F.col("size").alias("other")).distinct()
+    fits = _enough(F.col("x.held"), F.col("x.size"), F.col("y.other"))
+    return stored(shared.alias("x").join(sizes.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & fits, "left_semi"), "shared-shingles")
+
+
+def leaders(shared: DataFrame) -> DataFrame:
+    """Pairs (a, b) of a set b and its leader a. The sets of a shingle are led by the one with least of its own."""
     prefix = F.col("size") - F.ceil(F.col("size") * 3 / 4) + 1
-    led = (met.where("leader <> set_key").groupBy("set_key", "size", "leader").agg(F.count("*").alias("shared"))
-           .where(F.col("shared") >= LIKELY_COPY * prefix)
-           .groupBy("set_key").agg(F.max(F.struct("shared", "leader"))["leader"].alias("leader")))
-    to_leader = stored(led.select(F.col("leader").alias("a"), F.col("set_key").alias("b")), "leaders")
-
-    def in_families(rows: DataFrame, edges: DataFrame, name: str) -> DataFrame:
-        """The rows with the component of their set as a column; a set without edges is its own."""
-        components = connected_components(edges).select(F.col("node").alias("set_key"), F.col("component").alias(name))
-        return stored(rows.join(components, "set_key", "left").withColumn(name, F.coalesce(name, "set_key")), "shingles-by-family")
-
-    def meeting(rows: DataFrame, condition: str) -> DataFrame:
-        """Pairs of sets that share enough prefix shingles."""
-        pairs = rows.alias("x").join(rows.alias("y"), F.expr(
-            f"x.shingle = y.shingle AND x.set_key < y.set_key AND 4 * least(x.size, y.size) >= 3 * greatest(x.size, y.size) AND {condition}"))
-        counted = pairs.groupBy(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b"), F.col("x.size").alias("a_size"),
-                                F.col("y.size").alias("b_size")).agg(F.count("*").alias("shared"))
-        return counted.where(_enough(F.col("shared"), F.col("a_size"), F.col("b_size"))).select("a", "b")
-
-    grouped = in_families(met.drop("leader"), to_leader, "family")
-    across = meeting(grouped, "x.family <> y.family")
-    links = stored(similar_pairs(stored(to_leader.union(across), "set-pairs"), docs, sets), "set-links")
-    unlike = to_leader.join(links, ["a", "b"], "left_anti")
-    if unlike.isEmpty():
-        return links
-    broken = grouped.join(unlike.select(F.col("b").alias("set_key")), "set_key", "left_semi").select("family").distinct()
-    parts = in_families(grouped.join(broken, "family", "left_semi"), links, "part")
-    within = stored(meeting(parts, "x.family = y.family AND x.part <> y.part"), "set-pairs")
-    return links.union(stored(similar_pairs(within, docs, sets), "set-links"))
+    led = shared.withColumn("rank", F.struct((1 - F.col("held") / prefix).alias("own"), "set_key", "size"))
+    led = led.withColumn("leader", F.expr("min(rank) OVER (PARTITION BY shingle)")).where("leader.set_key <> set_key")
+    return (led.groupBy("set_key", "size", "leader").agg(F.count("*").alias("shared"))
+            .where(_enough(F.col("shared"), F.col("size"), F.col("leader.size")))
+            .groupBy("set_key").agg(F.max(F.struct("shared", F.col("leader.set_key").alias("a")))["a"].alias("a"))
+            .select("a", F.col("set_key").alias("b")))
+
+
+def across_components(shared: DataFrame, links: DataFrame) -> DataFrame:
+    """Pairs (a, b) of sets that share enough prefix shingles and that the links don't connect."""
+    components = connected_components(links).withColumnRenamed("node", "set_key")
+    of_shingle = "PARTITION BY shingle"
+    rows = stored(
+        shared.join(components, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
+        .withColumns({"first": F.expr(f"min(component) OVER ({of_shingle})"), "last": F.expr(f"max(component) OVER ({of_shingle})")})
+        .where("first < last").drop("first", "last"), "shingles-by-component")
+    a_size, b_size = F.col("x.size"), F.col("y.size")
+    meet = F.expr("x.shingle = y.shingle AND x.set_key < y.set_key AND x.component <> y.component")
+    pairs = rows.alias("x").join(rows.alias("y"), meet & _enough(F.least("x.held", "y.held"), a_size, b_size))
+    counted = pairs.groupBy(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b"), a_size.alias("a_size"), b_size.alias("b_size"))
+    return counted.agg(F.count("*").alias("shared")).where(_enough(F.col("shared"), F.col("a_size"), F.col("b_size"))).select("a", "b")
+
+
+def link_sets(docs: DataFrame, sets: DataFrame, n_docs: int) -> DataFrame:
+    """Edges (a, b) between set keys that connect all similar sets, though not each pair of them."""
+    shared = shared_prefixes(docs, n_docs)
+    to_leader = stored(similar_pairs(stored(leaders(shared), "set-pairs"), docs, sets), "set-links")
+    across = stored(across_components(shared, to_leader), "set-pairs")
+    return to_leader.union(stored(similar_pairs(across, docs, sets), "set-links"))
 
 
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
