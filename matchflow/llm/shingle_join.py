@@ -230,18 +230,28 @@ def leaders(shared: DataFrame) -> DataFrame:
 
 
 def across_components(shared: DataFrame, links: DataFrame) -> DataFrame:
-    """Pairs (a, b) of sets that share enough prefix shingles and that the links don't connect."""
+    """Pairs (a, b) of sets that share enough prefix shingles and that the links don't connect.
+
+    Two sets meet at the first shingle that they share, if each has enough shingles left from there on.
+    Their shingles are then counted pair by pair, not as a row for each shingle of each pair.
+    """
     components = connected_components(links).withColumnRenamed("node", "set_key")
     of_shingle = "PARTITION BY shingle"
     rows = stored(
         shared.join(components, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
         .withColumns({"first": F.expr(f"min(component) OVER ({of_shingle})"), "last": F.expr(f"max(component) OVER ({of_shingle})")})
-        .where("first < last").drop("first", "last"), "shingles-by-component")
-    a_size, b_size = F.col("x.size"), F.col("y.size")
+        .where("first < last").select("shingle", "set_key", "size", "component")
+        .withColumn("left", F.expr("row_number() OVER (PARTITION BY set_key ORDER BY shingle DESC)")), "shingles-by-component")
     meet = F.expr("x.shingle = y.shingle AND x.set_key < y.set_key AND x.component <> y.component")
-    pairs = rows.alias("x").join(rows.alias("y"), meet & _enough(F.least("x.held", "y.held"), a_size, b_size))
-    counted = pairs.groupBy(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b"), a_size.alias("a_size"), b_size.alias("b_size"))
-    return counted.agg(F.count("*").alias("shared")).where(_enough(F.col("shared"), F.col("a_size"), F.col("b_size"))).select("a", "b")
+    pairs = (rows.alias("x").join(rows.alias("y"), meet & _enough(F.least("x.left", "y.left"), F.col("x.size"), F.col("y.size")))
+             .select(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b")).distinct())
+    sets = rows.groupBy("set_key").agg(F.first("size").alias("size"), F.collect_list("shingle").alias("shingles"))
+
+    def side(name: str) -> DataFrame:
+        return sets.select(F.col("set_key").alias(name), F.col("size").alias(f"{name}_size"), F.col("shingles").alias(f"{name}_shingles"))
+
+    both = F.size(F.array_intersect("a_shingles", "b_shingles"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(_enough(both, F.col("a_size"), F.col("b_size"))).select("a", "b")
 
 
 def link_sets(docs: DataFrame, sets: DataFrame, n_docs: int) -> DataFrame:
