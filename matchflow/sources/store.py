@@ -43,6 +43,9 @@ TABLES = {
 # is looked up on every date; only the key column is read for that.
 ON_ANY_DATE = {"goal_alerts", "match_event"}
 
+# Folder of empty tables that keep each table's schema: a partitioned table without rows has no files to tell it.
+SCHEMAS = "table_schemas"
+
 
 @dataclass(frozen=True)
 class Store:
@@ -63,7 +66,10 @@ class Store:
     def read(self, table: str, like: DataFrame | None = None) -> DataFrame | None:
         """The stored table, or None when nothing was stored yet (or an empty frame shaped ``like``)."""
         if self.exists(table):
-            return self.spark.read.parquet(self.path(table))
+            reader = self.spark.read
+            if self.exists(f"{SCHEMAS}/{table}"):
+                reader = reader.schema(self.spark.read.parquet(self.path(f"{SCHEMAS}/{table}")).schema)
+            return reader.parquet(self.path(table))
         if like is not None:
             return self.spark.createDataFrame([], like.schema)
         return None
@@ -88,6 +94,8 @@ class Store:
             target = target.select(*[F.col(k).alias(f"_stored_{k}") for k in keys])
             cond = [rows[k].eqNullSafe(target[f"_stored_{k}"]) for k in keys]
             fresh = rows.join(target, cond, "left_anti")
+        if stored is None:
+            fresh.limit(0).write.mode("ignore").parquet(self.path(f"{SCHEMAS}/{table}"))
         writer = fresh.write.mode("append")
         if partition:
             writer = writer.partitionBy(partition)

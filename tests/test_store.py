@@ -37,3 +37,13 @@ def test_event_of_a_match_resumed_days_later_is_not_inserted_again(spark):
         rows = spark.createDataFrame([(1, 9, dt.datetime(2024, 3, day, 15, 0)), (day, 9, dt.datetime(2024, 3, day, 15, 0))], SCHEMA)
         store.append_if_absent(rows.dropDuplicates(["match_event_id"]), "match_event")
     assert sorted(r["match_event_id"] for r in store.read("match_event").collect()) == [1, 2, 5]
+
+
+def test_a_partitioned_table_without_rows_can_be_read_and_filled(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    goal = spark.sql("SELECT 7L AS match_event_id, timestamp '2025-03-01 15:20:00' AS snapshot_ts")
+    store.append_if_absent(goal.limit(0), "goal_alerts")
+    assert store.read("goal_alerts").count() == 0
+    store.append_if_absent(goal, "goal_alerts")
+    store.append_if_absent(goal, "goal_alerts")
+    assert [(r.match_event_id, str(r.snapshot_date)) for r in store.read("goal_alerts").collect()] == [(7, "2025-03-01")]
