@@ -232,16 +232,17 @@ def leaders(shared: DataFrame) -> DataFrame:
 def across_components(shared: DataFrame, links: DataFrame) -> DataFrame:
     """Pairs (a, b) of sets that share enough prefix shingles and that the links don't connect.
 
-    Two sets meet at the first shingle that they share, if each has enough shingles left from there on.
+    Two sets meet at the rarest shingle that they share, if each has enough shingles left from there on.
     Their shingles are then counted pair by pair, not as a row for each shingle of each pair.
     """
     components = connected_components(links).withColumnRenamed("node", "set_key")
     of_shingle = "PARTITION BY shingle"
     rows = stored(
         shared.join(components, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
-        .withColumns({"first": F.expr(f"min(component) OVER ({of_shingle})"), "last": F.expr(f"max(component) OVER ({of_shingle})")})
-        .where("first < last").select("shingle", "set_key", "size", "component")
-        .withColumn("left", F.expr("row_number() OVER (PARTITION BY set_key ORDER BY shingle DESC)")), "shingles-by-component")
+        .withColumns({"first": F.expr(f"min(component) OVER ({of_shingle})"), "last": F.expr(f"max(component) OVER ({of_shingle})"),
+                      "holders": F.expr(f"count(*) OVER ({of_shingle})")})
+        .where("first < last").select("shingle", "set_key", "size", "component", "holders")
+        .withColumn("left", F.expr("row_number() OVER (PARTITION BY set_key ORDER BY holders DESC, shingle DESC)")).drop("holders"), "shingles-by-component")
     meet = F.expr("x.shingle = y.shingle AND x.set_key < y.set_key AND x.component <> y.component")
     pairs = (rows.alias("x").join(rows.alias("y"), meet & _enough(F.least("x.left", "y.left"), F.col("x.size"), F.col("y.size")))
              .select(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b")).distinct())
