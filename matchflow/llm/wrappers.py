@@ -43,6 +43,10 @@ FURNITURE = frozenset("nav aside footer form menu dialog button select".split())
 FURNITURE_WORDS = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent
     cookie cookies disqus footer header menu modal nav navbar navigation newsletter notice notices popup promo related
     replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
+#: Words before which a class says what the element has, not what it is, as in has-comments or no-sidebar.
+HAVING = r"(?:^|(?<=\s))(?:has|have|no|with|without)[-_]\S+"
+#: Elements that hold the page, whatever their attributes say.
+HOLDERS = frozenset("html body main".split())
 #: The share of a host's pages that must have the same text in a slot for it to count as template.
 CONSTANT = 0.5
 #: The share of a page's text that the container of an unmarked article holds.
@@ -52,8 +56,10 @@ MAIN_SHARE = 0.6
 @lru_cache(maxsize=10_000)
 def _label(tag: str, attributes: str) -> str:
     """The element's name with its class, id and role words, marked with ! if it is furniture."""
-    words = [w for _, value in ATTRIBUTE.findall(attributes) for w in re.findall(r"[a-z]+", value.lower())]
-    furniture = tag in FURNITURE or not FURNITURE_WORDS.isdisjoint(words)
+    values = [value.strip("\"'").lower() for _, value in ATTRIBUTE.findall(attributes)]
+    words = [w for value in values for w in re.findall(r"[a-z]+", value)]
+    being = {w for value in values for w in re.findall(r"[a-z]+", re.sub(HAVING, "", value))}
+    furniture = tag in FURNITURE or tag not in HOLDERS and not FURNITURE_WORDS.isdisjoint(being)
     return ("!" if furniture else "") + ".".join([tag, *dict.fromkeys(words)])
 
 
@@ -155,24 +161,52 @@ def match_trees(own: list[str], reference: list[str]) -> dict[str, str]:
     return dict(match("", "")[1])
 
 
+def _above(path: str) -> list[str]:
+    """The path's elements from the root to itself, each as a path."""
+    parts = path.split("/")
+    return ["/".join(parts[:depth]) for depth in range(2, len(parts) + 1)]
+
+
+def _article_root(slots: list[tuple[str, int]]) -> str:
+    """The element below which furniture is told from the article by its marks; its own and those above it don't count.
+
+    What encloses the headline is not furniture, nor is an article or a form around the text, however it is
+    marked. Of these, the one with the most text outside the furniture in it is taken, the outermost of equals.
+    """
+    held: dict[str, int] = defaultdict(int)
+    for path, chars in slots:
+        for element in ["", *_above(path)]:
+            if "/!" not in path[len(element):]:
+                held[element] += chars
+    headings = [(path, chars) for path, chars in slots if chars and re.fullmatch("h[1-6]", _name(path))]
+    headline = min(headings, key=lambda h: (_name(h[0]), h[0].count("/!"), -h[1], h[0]), default=("", 0))[0]
+    around = ["", *_above(headline)]
+    if not any(_name(path) in ("article", "main") for path in around):
+        around += [path for path in held if _name(path) in ("article", "main", "form") and "/!" not in path.rpartition("/")[0]]
+    if not any(held[path] for path in around):
+        around = list(held)
+    return max(around, key=lambda path: (held[path], -path.count("/"), path), default="")
+
+
 def article_slot(slots: list[tuple[str, int]]) -> str:
     """The element that holds the article, from (path, characters of varying text outside links).
 
     The article or main element with the most text, if there is one; else the innermost container with
     most of the text. Furniture doesn't count.
     """
+    root = _article_root(slots)
     inside: dict[str, int] = defaultdict(int)
     for path, chars in slots:
-        if "/!" not in path:
-            parts = path.split("/")[1:]
-            for depth in range(len(parts)):
-                inside["/".join(["", *parts[:depth + 1]])] += chars
+        if _within(path, root):
+            for element in _above(path):
+                if len(element) >= len(root):
+                    inside[element] += chars
     named = [path for path in inside if _name(path) in ("article", "main")]
     if named:
         return max(named, key=lambda path: (inside[path], -len(path)))
     whole = max(inside.values(), default=0)
     holding = [path for path, chars in inside.items() if _name(path) in CONTAINERS and chars >= MAIN_SHARE * whole]
-    return max(holding, key=lambda path: (path.count("/"), path), default="")
+    return max(holding, key=lambda path: (path.count("/"), path), default=root)
 
 
 def _within(path: str, slot: str) -> bool:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from matchflow.llm import chat, neighbours, quality, sharding, wrappers
@@ -72,6 +73,19 @@ def test_page_text_is_the_article_of_the_host(spark):
     assert (text[10], text[11], text[12]) == ("", "", "Only this\nand that")
 
 
+@pytest.mark.parametrize("frame", [
+    '<html class="js no-sidebar"><body class="sidebar-left"><article class="post has-comments">{}</article>',
+    '<body><form id=page><div class=content>{}</div></form>',
+    '<body><div class="ad-free layout-sidebar"><div>{}</div></div><p>Seen {} times',
+    '<body><h1>Site</h1><article class="post comments-open">{}</article>',
+    '<body class="no-sidebar"><div>{}</div><div class=comments><article class=comment><p>A much longer answer of a reader {}</article></div>',
+])
+def test_marks_around_the_article_do_not_hide_it(frame):
+    article = "<h2>Title {0}</h2><p>Text of page {0}</p><div class=share>Share {0}</div>"
+    page = frame.replace("{}", article.format(7), 1).replace("{}", "7")
+    assert wrappers.extract_text(page, None).split("\n")[-2:] == ["Title 7", "Text of page 7"]
+
+
 def test_grades_of_held_out_documents(spark):
     draw = np.random.default_rng(2)
     words = np.array([f"{a}{b}" for a in "bdfgklmnprst" for b in "aeiou"])
