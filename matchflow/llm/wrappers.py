@@ -49,8 +49,6 @@ HAVING = r"(?:^|(?<=\s))(?:has|have|no|with|without)[-_]\S+"
 HOLDERS = frozenset("html body main".split())
 #: The share of a host's pages that must have the same text in a slot for it to count as template.
 CONSTANT = 0.5
-#: The share of a page's text that the container of an unmarked article holds.
-MAIN_SHARE = 0.6
 
 
 @lru_cache(maxsize=10_000)
@@ -191,8 +189,8 @@ def _article_root(slots: list[tuple[str, int]]) -> str:
 def article_slot(slots: list[tuple[str, int]]) -> str:
     """The element that holds the article, from (path, characters of varying text outside links).
 
-    The article or main element with the most text, if there is one; else the innermost container with
-    most of the text. Furniture doesn't count.
+    The article or main element with the most text, if there is one; else the innermost container that
+    encloses all of the text. Furniture doesn't count.
     """
     root = _article_root(slots)
     inside: dict[str, int] = defaultdict(int)
@@ -204,8 +202,8 @@ def article_slot(slots: list[tuple[str, int]]) -> str:
     named = [path for path in inside if _name(path) in ("article", "main")]
     if named:
         return max(named, key=lambda path: (inside[path], -len(path)))
-    whole = max(inside.values(), default=0)
-    holding = [path for path, chars in inside.items() if _name(path) in CONTAINERS and chars >= MAIN_SHARE * whole]
+    whole = sum(chars for path, chars in slots if _within(path, root))
+    holding = [path for path, chars in inside.items() if _name(path) in CONTAINERS and chars == whole > 0]
     return max(holding, key=lambda path: (path.count("/"), path), default=root)
 
 

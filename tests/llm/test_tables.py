@@ -86,6 +86,14 @@ def test_marks_around_the_article_do_not_hide_it(frame):
     assert wrappers.extract_text(page, None).split("\n")[-2:] == ["Title 7", "Text of page 7"]
 
 
+def test_an_article_without_a_tag_of_its_own_is_whole(spark):
+    body = ("<body><div class=top>Same on every page</div><div class=post><h1>Title {0}</h1><p>Intro {0}</p>"
+            "<div class=entry><p>Text {0}</p><blockquote>A quote that is much longer than all the rest of the article {0}</blockquote></div></div>")
+    pages = spark.createDataFrame([(n, "http://host.example/", body.format(n)) for n in range(5)], "page_id long, url string, html string")
+    text = {r.page_id: r.text for r in wrappers.extract_pages(pages).collect()}
+    assert text[3].split("\n") == ["Title 3", "Intro 3", "Text 3", "A quote that is much longer than all the rest of the article 3"]
+
+
 def test_grades_of_held_out_documents(spark):
     draw = np.random.default_rng(2)
     words = np.array([f"{a}{b}" for a in "bdfgklmnprst" for b in "aeiou"])
