@@ -4,7 +4,7 @@ Every page is reduced to its outline, the tree of its distinct block elements. T
 aligned with its most frequent one by simple tree matching, so that the same slot is recognised although
 some pages have more or fewer elements. Slots whose text is the same on most pages are template; the
 element that holds the varying text is where the host keeps its articles, and each page's text is read
-from there, without the furniture that may stand inside.
+from there, without the furniture and template that may stand inside.
 
 Pages are grouped by outline before anything is aligned or joined: the work per host grows with the
 number of its different outlines, not with its pages.
@@ -16,7 +16,7 @@ import hashlib
 import html as entities
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import pandas as pd
@@ -28,6 +28,7 @@ from matchflow.llm.storage import stored
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|textarea|svg|iframe)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
+    r"|<(button|select)\b[^>]*+>(?:(?!</?\2\b).)*+</\2\s*>"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*+)>"
     r"|<[!?][^>]*>|([^<]+|<)", re.DOTALL | re.IGNORECASE)
 ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.IGNORECASE)
@@ -39,7 +40,7 @@ BLOCKS = frozenset("""address article aside blockquote body center dd details di
 SIBLINGS = (frozenset({"li"}), frozenset({"dt", "dd"}), frozenset({"tr"}), frozenset({"td", "th"}))
 CONTAINERS = frozenset("article aside blockquote body div dl footer form header main nav ol section table ul".split())
 #: Elements, and words in a class, id or role, that mark what is not the article.
-FURNITURE = frozenset("nav aside footer form menu dialog button select".split())
+FURNITURE = frozenset("nav aside footer form menu dialog".split())
 FURNITURE_WORDS = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent
     cookie cookies disqus footer header menu modal nav navbar navigation newsletter notice notices popup promo related
     replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
@@ -49,6 +50,8 @@ HAVING = r"(?:^|(?<=\s))(?:has|have|no|with|without)[-_]\S+"
 HOLDERS = frozenset("html body main".split())
 #: The share of a host's pages that must have the same text in a slot for it to count as template.
 CONSTANT = 0.5
+#: The least number of different pages that show template inside an article.
+TEMPLATE_PAGES = 3
 
 
 @lru_cache(maxsize=10_000)
@@ -92,7 +95,7 @@ def read_blocks(page: str | None) -> Iterator[tuple[str, str, int]]:
         link_chars = 0
 
     for match in TOKEN.finditer(page or ""):
-        _, closing, tag, attributes, text = match.groups()
+        closing, tag, attributes, text = match.groups()[2:]
         if text is not None:
             parts.append(text)
             link_chars += len(text) * in_link
@@ -211,10 +214,16 @@ def _within(path: str, slot: str) -> bool:
     return (path == slot or path.startswith(f"{slot}/")) and "/!" not in path[len(slot):]
 
 
-def extract_text(page: str | None, slot: str | None) -> str:
-    """The page's text in the given slot; if it has none there, in the slot that its own text suggests."""
+def extract_text(page: str | None, slot: str | None, template: Iterable[str] = ()) -> str:
+    """The page's text in the given slot, without that in template paths.
+
+    If nothing is left, template counts as text; if the slot has none either, the slot that the page's own
+    text suggests is read.
+    """
     blocks = list(read_blocks(page))
-    own = [text for path, text, _ in blocks if slot and _within(path, slot)]
+    left_out = set(template)
+    inside = [(path, text) for path, text, _ in blocks if slot and _within(path, slot)]
+    own = [text for path, text in inside if path not in left_out] or [text for _, text in inside]
     if not own:
         slot = article_slot([(path, len(text) - links) for path, text, links in blocks])
         own = [text for path, text, _ in blocks if _within(path, slot)]
@@ -233,19 +242,25 @@ def _outline(pages: pd.Series) -> pd.DataFrame:
         for path, text, links in read_blocks(page):
             texts[path].append(text)
             plain[path] += len(text) - links
-        rows.append(("\n".join(texts), [(path, _key("\n".join(text)), plain[path]) for path, text in texts.items()]))
-    return pd.DataFrame(rows, columns=["outline", "slots"])
+        keys = {path: _key("\n".join(text)) for path, text in texts.items()}
+        article = article_slot(list(plain.items()))
+        content = _key("\n".join("\n".join(text) for path, text in texts.items() if _within(path, article)))
+        rows.append(("\n".join(texts), content, [(path, key, plain[path]) for path, key in keys.items()]))
+    return pd.DataFrame(rows, columns=["outline", "content_key", "slots"])
 
 
 def induce_wrappers(outlined: DataFrame) -> DataFrame:
-    """The article's path for each outline of each host: host, outline_key, slot.
+    """The article's path for each outline of each host, and the template paths in it: host, outline_key, slot, template.
 
-    outlined has one row per page: host, outline_key, outline, and slots of (path, text_key, chars).
+    outlined has one row per page: host, outline_key, outline, content_key, and slots of (path, text_key, chars).
+    Pages with one content_key, the hash of what each page alone suggests as its article, are copies: what only
+    they share is no template.
     """
     outlines = outlined.groupBy("host", "outline_key").agg(F.first("outline").alias("outline"), F.count("*").alias("pages"))
     outlines = stored(outlines, "page-outlines")
     hosts = outlines.groupBy("host").agg(
         F.sum("pages").alias("host_pages"), F.max(F.struct("pages", "outline_key", "outline"))["outline"].alias("reference"))
+    contents = outlined.groupBy("host").agg(F.countDistinct("content_key").alias("host_contents"))
 
     def align(own: pd.Series, reference: pd.Series) -> pd.Series:
         return pd.Series([list(match_trees(a.split("\n"), b.split("\n")).items()) for a, b in zip(own, reference)], dtype=object)
@@ -256,15 +271,23 @@ def induce_wrappers(outlined: DataFrame) -> DataFrame:
     aligned = F.pandas_udf(align, "array<struct<path string, slot string>>")
     pairs = stored(outlines.join(hosts, "host").select("host", "outline_key", "host_pages", F.explode(aligned("outline", "reference")).alias("pair"))
                    .select("host", "outline_key", "host_pages", "pair.path", "pair.slot"), "page-alignment")
-    texts = (outlined.select("host", "outline_key", F.explode("slots").alias("s"))
-             .groupBy("host", "outline_key", "s.path", "s.text_key").agg(F.count("*").alias("n"), F.sum("s.chars").alias("chars")))
-    by_slot = texts.join(pairs, ["host", "outline_key", "path"]).groupBy("host", "host_pages", "slot", "text_key").agg(
-        F.sum("n").alias("n"), F.sum("chars").alias("chars"))
+    texts = (outlined.select("host", "outline_key", "content_key", F.explode("slots").alias("s"))
+             .groupBy("host", "outline_key", "s.path", "s.text_key", "content_key").agg(F.count("*").alias("n"), F.sum("s.chars").alias("chars")))
+    by_text = (texts.join(pairs, ["host", "outline_key", "path"])
+               .groupBy("host", "host_pages", "slot", "text_key", "content_key").agg(F.sum("n").alias("n"), F.sum("chars").alias("chars"))
+               .groupBy("host", "host_pages", "slot", "text_key").agg(
+                   F.sum("n").alias("n"), F.sum("chars").alias("chars"), F.count("*").alias("contents")))
     varying = F.when((F.col("n") < 2) | (F.col("n") < CONSTANT * F.col("host_pages")), F.col("chars")).otherwise(0)
-    slots = by_slot.groupBy("host", "slot").agg(F.sum(varying).alias("chars"))
+    slots = by_text.groupBy("host", "slot").agg(F.sum(varying).alias("chars"), F.max("contents").alias("contents")).join(contents, "host")
+    template = (F.col("contents") >= TEMPLATE_PAGES) & (F.col("contents") > CONSTANT * F.col("host_contents"))
+    slots = stored(slots.select("host", "slot", "chars", template.alias("template")), "page-template")
     chosen = slots.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("slot", "chars"))).alias("slots")).select(
-        "host", F.pandas_udf(choose, "string")("slots").alias("slot"))
-    return pairs.join(chosen, ["host", "slot"]).groupBy("host", "outline_key").agg(F.min("path").alias("slot"))
+        "host", F.pandas_udf(choose, "string")("slots").alias("article"))
+    inside = slots.where("template").join(chosen, "host").where(F.startswith("slot", F.concat("article", F.lit("/")))).select("host", "slot", "template")
+    own = pairs.join(chosen, "host").join(inside, ["host", "slot"], "left")
+    return own.where((F.col("slot") == F.col("article")) | F.col("template")).groupBy("host", "outline_key").agg(
+        F.min(F.when(F.col("slot") == F.col("article"), F.col("path"))).alias("slot"),
+        F.collect_set(F.when(F.col("template"), F.col("path"))).alias("template"))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
@@ -276,13 +299,14 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     address = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]*)"
     host = F.coalesce(F.lower(F.regexp_extract("url", address, 1)), F.lit(""))
     keyed = pages.select("page_id", "url", "html", host.alias("host"), F.xxhash64(host, "html").alias("page_key"))
-    outline = F.pandas_udf(_outline, "outline string, slots array<struct<path string, text_key long, chars long>>")
+    outline = F.pandas_udf(_outline, "outline string, content_key long, slots array<struct<path string, text_key long, chars long>>")
     outlined = stored(keyed.select("host", "page_key", outline("html").alias("o")).select(
-        "host", "page_key", F.xxhash64("o.outline").alias("outline_key"), "o.outline", "o.slots"), "page-slots")
+        "host", "page_key", F.xxhash64("o.outline").alias("outline_key"), "o.outline", "o.content_key", "o.slots"), "page-slots")
     slots = (outlined.select("host", "outline_key", "page_key").distinct()
-             .join(induce_wrappers(outlined), ["host", "outline_key"]).select("page_key", "slot"))
+             .join(induce_wrappers(outlined), ["host", "outline_key"]).select("page_key", "slot", "template"))
 
-    def extract(htmls: pd.Series, slots: pd.Series) -> pd.Series:
-        return pd.Series([extract_text(page, slot) for page, slot in zip(htmls, slots)], dtype=object)
+    def extract(htmls: pd.Series, slots: pd.Series, templates: pd.Series) -> pd.Series:
+        return pd.Series([extract_text(page, slot, () if template is None else template)
+                          for page, slot, template in zip(htmls, slots, templates)], dtype=object)
 
-    return keyed.join(slots, "page_key", "left").select("page_id", "url", F.pandas_udf(extract, "string")("html", "slot").alias("text"))
+    return keyed.join(slots, "page_key", "left").select("page_id", "url", F.pandas_udf(extract, "string")("html", "slot", "template").alias("text"))

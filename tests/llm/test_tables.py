@@ -94,6 +94,15 @@ def test_an_article_without_a_tag_of_its_own_is_whole(spark):
     assert text[3].split("\n") == ["Title 3", "Intro 3", "Text 3", "A quote that is much longer than all the rest of the article 3"]
 
 
+def test_template_inside_the_article_is_left_out_and_copied_articles_stay(spark):
+    body = "<article><h1>Title {0}</h1><div class=box>Read our magazine</div><p>Text <button>Copy</button>of page {0}</p></article><p>Visit {1}"
+    pages = [(n, "http://host.example/", body.format(n, n)) for n in range(5)]
+    pages += [(10 + n, "http://copies.example/", body.format("one", n)) for n in range(5)]
+    text = {r.page_id: r.text for r in wrappers.extract_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert text[3] == "Title 3\nText of page 3"
+    assert text[12] == "Title one\nRead our magazine\nText of page one"
+
+
 def test_grades_of_held_out_documents(spark):
     draw = np.random.default_rng(2)
     words = np.array([f"{a}{b}" for a in "bdfgklmnprst" for b in "aeiou"])
