@@ -83,9 +83,11 @@ def format_replies(messages: DataFrame, keep: int = 1, train_on: str = "assistan
 
     Needs tree_id, message_id (unique in its tree), parent_id, role, text and score; other columns are left
     out. Paths rank by their mean score, nulls left out; paths without scores come last, ties go to the
-    smaller leaf_id. A null role or text is written as an empty one. No rows give no rows.
+    smaller leaf_id. A null role or text is written as an empty one. Messages with a null tree_id form a tree
+    of their own. No rows give no rows.
     """
-    messages = stored(messages.select("tree_id", "message_id", "parent_id", "role", "text", F.col("score").cast("double")), "messages")
+    tree = F.struct("tree_id").alias("tree_id")  # null trees are equal inside a struct, so joins keep them
+    messages = stored(messages.select(tree, "message_id", "parent_id", "role", "text", F.col("score").cast("double")), "messages")
     steps = reply_paths(messages)
     scores = steps.join(messages.select("tree_id", "message_id", "score"), ["tree_id", "message_id"])
     order = Window.partitionBy("tree_id").orderBy(F.desc_nulls_last("mean"), "leaf_id")
@@ -97,7 +99,7 @@ def format_replies(messages: DataFrame, keep: int = 1, train_on: str = "assistan
         .join(messages, ["tree_id", "message_id"])
         .groupBy("tree_id", "leaf_id").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
         .withColumn("chat", format_turns(F.col("turns"), train_on))
-        .select("tree_id", "leaf_id", "chat.formatted", "chat.loss")
+        .select("tree_id.tree_id", "leaf_id", "chat.formatted", "chat.loss")
     )
 
 

@@ -60,6 +60,13 @@ def test_the_best_branch_of_a_reply_tree_reads_back(spark):
     assert (read[1].leaf_id, read[1].loss, read[2].loss) == (4, [trick], ["alone"])
 
 
+def test_messages_without_a_tree_id_form_one_conversation(spark):
+    # Made-up chat turns.
+    rows = spark.createDataFrame([(None, 1, "user", "Hello"), (None, 2, "assistant", "Hi"), (7, 1, "user", "Bye")], "conv_id long, turn int, role string, text string")
+    chats = {r.tree_id: r.formatted for r in chat.format_replies(chat.chain(rows)).collect()}
+    assert chats == {None: "<turn user>Hello</turn>\n<turn assistant>Hi</turn>\n", 7: "<turn user>Bye</turn>\n"}
+
+
 def test_page_text_is_the_article_of_the_host(spark):
     def page(n: int, body: str) -> tuple:
         return n, f"http://Host.example/{n}", f"<html><title>t</title><body><div class=top>Same on every page</div>{body}<footer>f</footer>"
