@@ -1,8 +1,10 @@
-"""Personal data in texts: spans of known shapes, and identifiers found through the words before them.
+"""Personal data in texts: spans of known shapes, and identifiers found through the words around them.
 
 Known shapes are e-mail addresses, IPv4 addresses, payment card numbers and phone numbers. They are the
-seeds of a bootstrap: the two words before a seed form a pattern, and a pattern's confidence is the
-share of all identifier-like tokens in its place that are known. Patterns score instances and instances
+seeds of a bootstrap: the two words before a seed, the two after it, a label right before it, and what stands
+between the start of its line and it each form a pattern, and a pattern's confidence is the share of all
+identifier-like tokens in its place that are known. A single word is a pattern only if it is written as a
+label, since an ordinary word says nothing about the number after it. Patterns score instances and instances
 score patterns in turn; a token of unknown shape in the place of a high-confidence pattern is then
 reported as a span of kind ``context``.
 
@@ -25,13 +27,17 @@ IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 #: Whole runs of digits, each at most one space or hyphen from the next, that have 14 to 19 of them.
 CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){13,18}+(?![ -]?[0-9])"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-#: A token of letters, digits and single joining marks that has a digit.
-IDENTIFIER = r"(?<![\p{L}0-9_])(?=[\p{L}_-]*+[0-9])[\p{L}0-9](?:[._@:/+-]?[\p{L}0-9])++"
+#: A number in two to seven groups of digits, or a token of letters, digits and single joining marks that has a digit.
+IDENTIFIER = r"(?<![\p{L}0-9_])[0-9]{2,5}+(?:[ .-][0-9]{2,5}+){1,6}+(?![._@:/+-]?[\p{L}0-9])|(?<![\p{L}0-9_])(?=[\p{L}_-]*+[0-9])[\p{L}0-9](?:[._@:/+-]?[\p{L}0-9])++"
 OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 IP_RANGE = rf"^{OCTET}(?:\.{OCTET}){{3}}$"
 KINDS = ("email", "ip", "card", "phone")
 CONTEXT = "context"
-LOOK_BACK = 80
+#: Characters before and after a value in which its patterns are looked for.
+NEAR = 80
+#: Patterns by name, as expressions on the text before a value, where a line feed stands before the first line.
+BEFORE = {"label": r"(\S+[:=#])\s+\S?$", "words": r"(\S+\s+\S+)\s+\S?$", "line": r"\n\h*+(\S+(?:\h+\S+){0,2})\h+\S?$"}
+AFTER = r"^\S?\s+(\S+\s+\S+)"
 
 
 def _digits(value: Column) -> Column:
@@ -45,20 +51,30 @@ def _luhn(value: Column) -> Column:
     return F.aggregate(each, F.lit(0), lambda a, d: a + F.coalesce(d, F.lit(0))) % 10 == 0
 
 
+def _contexts(before: Column, after: Column) -> Column:
+    """The patterns that a value between two texts stands in."""
+    near = F.lower(F.right(before, F.lit(NEAR)))
+    words = [(name, F.regexp_extract(near, pattern, 1)) for name, pattern in BEFORE.items()]
+    words.append(("after", F.regexp_extract(F.lower(F.left(after, F.lit(NEAR))), AFTER, 1)))
+    named = [F.when(found != "", F.concat(F.lit(f"{name} "), F.regexp_replace(found, r"\s+", " "))) for name, found in words]
+    return F.array_compact(F.array(*named))
+
+
 def _matches(text: Column, kind: str, rank: int, pattern: str, when: Column, valid) -> Column:
-    """Spans of a pattern's matches that are valid, with the two words before each.
+    """Spans of a pattern's matches that are valid, with the patterns that each stands in.
 
     The pieces between the matches give the positions: a match starts after all pieces and matches before it.
     """
-    found = F.arrays_zip(F.split(text, pattern, -1).alias("piece"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
-    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,value:string,context:string>>").alias("spans"))
+    pieces = F.split(text, pattern, -1)
+    found = F.arrays_zip(pieces.alias("piece"), F.slice(pieces, F.lit(2), F.size(pieces)).alias("next"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
+    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,value:string,contexts:array<string>>>").alias("spans"))
 
     def step(state: Column, item: Column) -> Column:
         begin = state["end"] + F.length(item["piece"])
         end = begin + F.length(item["value"])
-        words = F.regexp_extract(F.lower(F.right(item["piece"], F.lit(LOOK_BACK))), r"(\S+\s+\S+)\s+\S?$", 1)
+        before = F.concat(F.when(state["end"] == 0, "\n").otherwise(""), item["piece"])
         span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"),
-                        item["value"].alias("value"), F.regexp_replace(words, r"\s+", " ").alias("context"))
+                        item["value"].alias("value"), _contexts(before, F.coalesce(item["next"], F.lit(""))).alias("contexts"))
         keep = item["value"].isNotNull() & F.coalesce(valid(item["value"]), F.lit(False))
         return F.struct(end.alias("end"), F.when(keep, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
 
@@ -94,7 +110,7 @@ def score_patterns(places: DataFrame, rounds: int = 2, min_known: int = 3) -> Da
     mean score of the different values there, plus one unknown value. A known value scores 1, another the
     best confidence among its patterns in the round before.
     """
-    edges = places.where(F.col("context") != "").groupBy("context", "value").agg(F.max("known").alias("known"))
+    edges = places.groupBy("context", "value").agg(F.max("known").alias("known"))
     supported = edges.groupBy("context").agg(F.sum(F.col("known").cast("int")).alias("n")).where(F.col("n") >= min_known)
     edges = edges.join(supported.select("context"), "context", "left_semi").withColumn("score", F.col("known").cast("double"))
     for _ in range(rounds):
@@ -119,13 +135,14 @@ def find_personal_data(docs: DataFrame, min_confidence: float = 0.75, rounds: in
     path = new_work_path(spark, "personal-data")
     find_spans(docs).write.parquet(path)
     found = spark.read.parquet(path)
-    known = found.select("doc_id", F.explode("spans").alias("s")).select("s.context", F.xxhash64("s.value").alias("value"), F.lit(True).alias("known"))
+    known = found.select("doc_id", F.explode("spans").alias("s")).select(
+        F.explode("s.contexts").alias("context"), F.xxhash64("s.value").alias("value"), F.lit(True).alias("known"))
     others = found.select("doc_id", F.explode("tokens").alias("s"))
-    unknown = others.select("s.context", F.xxhash64("s.value").alias("value"), F.lit(False).alias("known"))
+    unknown = others.select(F.explode("s.contexts").alias("context"), F.xxhash64("s.value").alias("value"), F.lit(False).alias("known"))
     trusted = score_patterns(known.union(unknown), rounds, min_known).where(F.col("confidence") >= min_confidence)
     added = (
-        others.distinct().withColumn("context", F.col("s.context")).join(trusted.select("context"), "context", "left_semi")
-        .groupBy(F.col("doc_id").alias("added_to")).agg(F.collect_list("s").alias("added"))
+        others.withColumn("context", F.explode("s.contexts")).join(trusted.select("context"), "context", "left_semi")
+        .groupBy(F.col("doc_id").alias("added_to")).agg(F.collect_set("s").alias("added"))
     )
     spans = F.array_sort(F.concat("spans", F.coalesce("added", F.filter("spans", lambda s: F.lit(False)))))
     return (

@@ -80,6 +80,14 @@ def test_words_before_known_numbers_find_unknown_ones(spark):
     assert found[13] == []
 
 
+def test_labels_at_line_starts_and_grouped_numbers_are_found(spark):
+    # Made up numbers; each label follows other words or none, and the last two numbers have no known shape.
+    known = [f"note{'abcdefghijkl'[n]}\nPhone: +1 555 010 10{n:02d}" for n in range(12)]
+    rows = pii.find_personal_data(docs(spark, *known, "Phone: 555 010 1099", "other end\nPhone: 5550101098", "in 2024 1999 then")).collect()
+    found = {r.doc_id: [(s.kind, s.value) for s in r.spans] for r in rows}
+    assert (found[12], found[13], found[14]) == ([("context", "555 010 1099")], [("context", "5550101098")], [])
+
+
 def test_encoding_equals_the_public_tokenizer(spark):
     ranks = bpe.load_ranks()
     public = tiktoken.Encoding("own", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
