@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchflow.llm import bpe, chat, decontamination, line_dedup, neighbours, pii, quality, sharding, shingle_join, wrappers
+from matchflow.llm import bpe, chat, decontamination, line_dedup, manifest, neighbours, pii, quality, sharding, shingle_join, wrappers
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -98,3 +98,14 @@ def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the group of near copies that it belongs to."""
     return shingle_join.group_near_duplicates(table(spark, folder, "documents"))
+
+
+def verify_documents(rows: DataFrame) -> DataFrame:
+    """Whether each document's text, as received in the column received_text, is still the one of the manifest."""
+    received = manifest.digest_of(*[F.col(c) for c in manifest.FIELDS[:-1]], F.col("received_text"))
+    proofs = manifest.build_manifest(rows.withColumn("received", received), ("received",)).proofs()
+    return proofs.select(
+        "doc_id", "leaf", "subroot", "root",
+        manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
+        manifest.fold_proof(F.col("received"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
