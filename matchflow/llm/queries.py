@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchflow.llm import bpe, chat, decontamination, line_dedup, manifest, neighbours, pii, quality, sharding, shingle_join, wrappers
+from matchflow.llm import bpe, chat, decontamination, line_dedup, manifest, neighbours, pii, quality, sharding, shingle_join, spelling, wrappers
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -109,3 +109,8 @@ def verify_documents(rows: DataFrame) -> DataFrame:
         manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
         manifest.fold_proof(F.col("received"), F.col("proof")).alias("folded_root"),
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def group_spellings(docs: DataFrame) -> DataFrame:
+    """The words of all texts with their likelier forms."""
+    return spelling.group_variants(spelling.count_words(docs))
