@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchflow.llm import bpe, chat, decontamination, line_dedup, manifest, neighbours, pii, quality, sharding, shingle_join, spelling, wrappers
+from matchflow.llm import bpe, chat, decontamination, line_dedup, manifest, neighbours, packing, pii, quality, sharding, shingle_join, spelling, wrappers
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -114,3 +114,9 @@ def verify_documents(rows: DataFrame) -> DataFrame:
 def group_spellings(docs: DataFrame) -> DataFrame:
     """The words of all texts with their likelier forms."""
     return spelling.group_variants(spelling.count_words(docs))
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every piece of a document with its place in the training sequences."""
+    pieces = packing.pack_documents(table(spark, folder, "documents"), bpe.load_ranks())
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
