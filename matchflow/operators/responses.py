@@ -54,6 +54,12 @@ def content_fingerprint() -> Column:
     return F.sha2(F.to_json(bulky, {"ignoreNullFields": "false"}), 256)
 
 
+def row_fingerprint() -> Column:
+    """SHA-256 of everything a landed row holds, so that two rows are told apart wherever they differ."""
+    light = F.struct(*[c for c in POLL_COLUMNS if c not in HEAVY_COLUMNS])
+    return F.sha2(F.concat(F.to_json(light, {"ignoreNullFields": "false"}), content_fingerprint()), 256)
+
+
 def classify_responses(polls: DataFrame) -> DataFrame:
     """One row per distinct landed row, with its kind and, for provider errors, status and reason.
 
@@ -85,8 +91,9 @@ def valid_snapshots(polls: DataFrame, with_lists: bool = True) -> DataFrame:
     results that need only the snapshot's clock, state and sizes.
 
     Rows of one snapshot (duplicates, replays) collapse to the earliest-landed, then the smallest file
-    name; rows equal in both (one file holding two versions) keep the fuller snapshot: more
-    statistics, more statistics with a value, the larger sum of values, more events, more periods.
+    name, then the first in the file where rows carry their place in it (``response_no``, ``snapshot_no``). Rows
+    equal in all of these (one file holding two versions) keep the fuller snapshot: more statistics, more
+    statistics with a value, the larger sum of values, more events, more periods.
 
     Everything row-local (clock, flags, list sizes) is computed in the scan, so the period maps and
     unused event fields never cross the shuffle. The pick is a ``min_by`` aggregate on
@@ -107,6 +114,7 @@ def valid_snapshots(polls: DataFrame, with_lists: bool = True) -> DataFrame:
     )
     preference = F.struct(
         F.col("received_at").alias("r"), F.col("file_name").alias("f"),
+        *[c for c in ("response_no", "snapshot_no") if c in polls.columns],
         (-F.coalesce(F.size("statistics"), F.lit(0))).alias("ns"), (-n_values).alias("nv"),
         (-F.coalesce(sum_values, F.lit(0.0))).alias("sv"),
         (-F.coalesce(F.size("events"), F.lit(0))).alias("ne"), (-F.coalesce(F.size("periods"), F.lit(0))).alias("np"),

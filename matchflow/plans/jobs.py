@@ -6,6 +6,8 @@ and it can run alongside a stream ingest writing the same store.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,8 +17,9 @@ from matchflow.operators import reports as rp
 from matchflow.operators import responses as rs
 from matchflow.operators.responses import POLL_COLUMNS
 from matchflow.plans.warehouse import Analytics, MatchData
-from matchflow.sources.schemas import STAT_COLUMNS
-from matchflow.sources.store import Store
+from matchflow.sources.responses import saved_polls
+from matchflow.sources.schemas import REFERENCES, STAT_COLUMNS, STORED_EVENT_TYPES, WAREHOUSE
+from matchflow.sources.store import Store, id_range
 from matchflow.sources.tables import Inputs
 
 OUTCOME_COLUMNS = ["match_id", "snapshot_ts", "outcome", "reason", "new_events", "new_goals"]
@@ -71,7 +74,7 @@ def ingest_polls(inputs: Inputs, store: Store, polls: DataFrame | None = None) -
     """Load landed polls into the stored stats, events, players and links; report every snapshot.
 
     Order of writes: rejected responses, goal alerts (before events, so a retry never misses an
-    alert), stats rows, events, players, links, rule violations, finished snapshots, outcomes.
+    alert), stats rows, events, players, links, rule violations, outcomes, and the state of the matches seen.
     "First" is the earliest snapshot; what is already stored wins over the batch.
     """
     spark = inputs.match_polls.sparkSession
@@ -97,7 +100,6 @@ def ingest_polls(inputs: Inputs, store: Store, polls: DataFrame | None = None) -
     stored_players = store.read("player").select("player_id", "player_name")
     store.append_if_absent(ev.player_event_links(data.events, stored_events, stored_players), "player_match_event")
     store.append_if_absent(data.violations, "constraint_violations")
-    store.append_if_absent(outcomes.where("game_over").select("match_id", "snapshot_ts"), "finished_snapshots")
 
     batch = outcomes.select("match_id", "snapshot_ts", F.to_date("snapshot_ts").alias("snapshot_date"))
     dates = batch.select("snapshot_date").distinct()
@@ -108,14 +110,15 @@ def ingest_polls(inputs: Inputs, store: Store, polls: DataFrame | None = None) -
             F.count("*").alias(name))
 
     rows = (
-        outcomes.select("match_id", "snapshot_ts", "outcome", "reason")
+        outcomes.select("match_id", "snapshot_ts", "outcome", "reason", F.col("game_over").alias("finished"))
         .join(firsts_here("match_event", "new_events"), ["match_id", "snapshot_ts"], "left")
         .join(firsts_here("goal_alerts", "new_goals"), ["match_id", "snapshot_ts"], "left")
-        .select("match_id", "snapshot_ts", "outcome", "reason",
+        .select("match_id", "snapshot_ts", "outcome", "reason", "finished",
                 F.coalesce("new_events", F.lit(0)).cast("bigint").alias("new_events"),
                 F.coalesce("new_goals", F.lit(0)).cast("bigint").alias("new_goals"))
     )
     store.append_if_absent(rows, "snapshot_outcomes")
+    update_lifecycle(store, batch)
     outcomes.unpersist()
     data.loaded.unpersist()
     return stored_outcomes(store, batch)
@@ -129,25 +132,109 @@ def stored_outcomes(store: Store, keys: DataFrame | None = None) -> DataFrame:
     return rows.select(*OUTCOME_COLUMNS)
 
 
-def stored_analytics(inputs: Inputs, store: Store) -> Analytics:
-    """Analytics over the stored tables written by the jobs."""
-    stats = store.read("match_minute_stats").select("match_id", "snapshot_ts", "half", "match_minute", *STAT_COLUMNS)
+def matches_on_their_days(rows: DataFrame, matches: DataFrame, match_column: str = "match_id") -> DataFrame:
+    """The rows of some matches (match_id, days) in a table partitioned by snapshot date; other dates are not read."""
+    days = matches.select(F.explode("days").alias("snapshot_date")).distinct()
+    ids = matches.select(F.col("match_id").alias(match_column))
+    return rows.join(days, "snapshot_date", "left_semi").join(ids, match_column, "left_semi")
+
+
+def stored_analytics(inputs: Inputs, store: Store, matches: DataFrame | None = None) -> Analytics:
+    """Analytics over the stored tables written by the jobs, of all matches or of some (match_id, days)."""
+    stats, first_seen = store.read("match_minute_stats"), store.read("match_event")
+    if matches is not None:
+        stats = matches_on_their_days(stats, matches)
+        first_seen = matches_on_their_days(first_seen, matches, "snapshot_match_id")
     data = MatchData(inputs, seeded=store.read("match").select("match_id"))
-    return Analytics(data, stats=stats, first_seen=store.read("match_event"),
+    return Analytics(data, stats=stats.select("match_id", "snapshot_ts", "half", "match_minute", *STAT_COLUMNS), first_seen=first_seen,
                      players=store.read("player").select("player_id", "player_name"),
                      links=store.read("player_match_event").select("match_event_id", "player_id", "related_player_id"))
 
 
-def stored_lifecycle(store: Store) -> DataFrame:
-    """Per match: first finished snapshot, latest snapshot and snapshots after the end, from the store."""
-    finished = store.read("finished_snapshots").groupBy("match_id").agg(F.min("snapshot_ts").alias("finished_at"))
-    seen = store.read("snapshot_outcomes").select("match_id", "snapshot_ts").join(finished, "match_id", "left")
-    return seen.groupBy("match_id").agg(
+# ---- state of each match ---------------------------------------------------------------------
+def update_lifecycle(store: Store, batch: DataFrame) -> None:
+    """Bring the state of the matches in a batch (match_id, snapshot_ts, snapshot_date) up to date.
+
+    The state remembers the dates on which a match had snapshots, so only the outcomes of these dates are read. A
+    match is counted anew from them: a repeated batch changes nothing, and a snapshot that lands late can move the end
+    of its match to an earlier time.
+    """
+    touched = batch.groupBy("match_id").agg(F.collect_set("snapshot_date").alias("days")).withColumn("id_range", id_range())
+    state = store.read("match_lifecycle")
+    if state is not None:
+        known = state.join(touched.select("id_range").distinct(), "id_range", "left_semi").select("match_id", F.col("days").alias("earlier"))
+        days = F.array_union("days", F.coalesce("earlier", F.array().cast("array<date>")))
+        touched = touched.join(known, "match_id", "left").withColumn("days", days).drop("earlier")
+    touched = touched.persist()
+    seen = matches_on_their_days(store.read("snapshot_outcomes"), touched).select("match_id", "snapshot_ts", "finished")
+    ends = seen.where("finished").groupBy("match_id").agg(F.min("snapshot_ts").alias("finished_at"))
+    rows = seen.join(ends, "match_id", "left").groupBy("match_id").agg(
         F.first("finished_at", ignorenulls=True).alias("finished_at"),
         F.max("snapshot_ts").alias("last_snapshot_ts"),
-        F.count_if(F.col("finished_at").isNotNull() & (F.col("snapshot_ts") > F.col("finished_at")))
-        .alias("late_snapshots"),
+        F.count_if(F.col("snapshot_ts") > F.col("finished_at")).alias("late_snapshots"),
     )
+    store.replace_by_key(rows.join(touched, "match_id"), "match_lifecycle")
+    touched.unpersist()
+
+
+def stored_lifecycle(store: Store) -> DataFrame:
+    """Per match: first finished snapshot, latest snapshot and snapshots after the end, as last updated."""
+    return store.read("match_lifecycle").select("match_id", "finished_at", "last_snapshot_ts", "late_snapshots")
+
+
+# ---- saved responses -------------------------------------------------------------------------
+def backfill_responses(inputs: Inputs, store: Store, files: DataFrame) -> DataFrame:
+    """Load saved JSON responses (file_name, received_at, body) into the store, and give the score at every stored minute.
+
+    Responses without a usable snapshot go to the quarantine with their reason. Loading files again, or in another
+    order, adds no rows. Matches must be seeded before; others are rejected and give no rows.
+    """
+    polls = saved_polls(files).persist()
+    ingest_polls(inputs, store, polls)
+    polls.unpersist()
+    analytics = stored_analytics(inputs, store)
+    teams = analytics.data.catalog.select("match_id", "home_team", "away_team")
+    return analytics.timeline.join(teams, "match_id").select(
+        "match_id", "match_minute", "half", "home_team", "away_team", "possession_home", "shots_home", "shots_away", "score_home", "score_away")
+
+
+# ---- the warehouse from nothing --------------------------------------------------------------
+def create_warehouse(inputs: Inputs, store: Store) -> None:
+    """Create the ten tables with their declared columns, and fill in the event types and the names already known."""
+    for table in WAREHOUSE:
+        store.create(table)
+    types = store.spark.createDataFrame(list(STORED_EVENT_TYPES.items()), WAREHOUSE["event_type"])
+    store.append_if_absent(types, "event_type")
+    named = inputs.stored_entities.where("name <> ''").groupBy("entity", "entity_id").agg(F.max("name").alias("name"))
+    for table in ("team", "competition", "season"):
+        rows = named.where(F.col("entity") == table).select(F.col("entity_id").alias(f"{table}_id"), F.col("name").alias(f"{table}_name"))
+        if table == "team":
+            rows = rows.withColumns({"team_code": F.lit(None), "logo_url": F.lit(None)})
+        store.append_if_absent(rows, table)
+
+
+def warehouse_report(store: Store) -> DataFrame:
+    """Per warehouse table: its rows, and how many of them refer to a row that another table lacks."""
+    counts, broken = [], []
+    for table in WAREHOUSE:
+        rows = store.read(table)
+        counts.append(rows.agg(F.lit(table).alias("table_name"), F.count("*").alias("n_rows")))
+        key = [f.name for f in rows.schema][:2]
+        for own, target, theirs in REFERENCES.get(table, []):
+            known = store.read(target).select([F.col(c).alias(o) for c, o in zip(theirs, own)])
+            missing = rows.dropna(subset=own).join(known, own, "left_anti")
+            broken.append(missing.select(F.lit(table).alias("table_name"), F.concat_ws(" ", *[F.col(c).cast("string") for c in key]).alias("key")))
+    orphans = reduce(DataFrame.union, broken).distinct().groupBy("table_name").agg(F.count("*").alias("n_orphans"))
+    return reduce(DataFrame.union, counts).join(orphans, "table_name", "left").select(
+        "table_name", "n_rows", F.coalesce("n_orphans", F.lit(0)).cast("bigint").alias("n_orphans"))
+
+
+def rebuild_warehouse(inputs: Inputs, store: Store) -> DataFrame:
+    """Create the tables, load every fixture and poll, and report each table. Doing so again changes nothing."""
+    create_warehouse(inputs, store)
+    seed_fixtures(inputs, store)
+    ingest_polls(inputs, store)
+    return warehouse_report(store)
 
 
 # ---- archive and replay ----------------------------------------------------------------------
@@ -157,6 +244,7 @@ def archive_snapshots(polls: DataFrame, store: Store) -> DataFrame:
         "match_id": F.col("id"),
         "snapshot_ts": rs.snapshot_time(),
         "capture_date": F.to_date("received_at"),
+        "content": rs.row_fingerprint(),
     })
     store.append_if_absent(rows, "archive")
     return store.read("archive").select("file_name", "received_at", "match_id", "snapshot_ts", "capture_date")

@@ -19,6 +19,7 @@ from matchflow.operators import summaries
 from matchflow.operators import timeline as tl
 from matchflow.plans.warehouse import Analytics, MatchData
 from matchflow.sources import responses as saved_responses
+from matchflow.sources.tables import read_saved_responses
 
 DEFAULT_GENERATED_AT = "2025-06-01 00:00:00"
 SCOREBOARD_MINUTE = 45
@@ -343,4 +344,4 @@ def event_corrections(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_responses(spark: SparkSession, folder: str) -> DataFrame:
-    return saved_responses.read_responses(spark.read.parquet(f"{folder.rstrip('/')}/saved_responses.parquet"))
+    return saved_responses.read_responses(read_saved_responses(spark, folder))

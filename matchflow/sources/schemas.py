@@ -65,6 +65,8 @@ STAT_RENAMES = {
     "shots_total": "shots",
 }
 
+SAVED_RESPONSES = "file_name string, received_at timestamp, body string"
+
 # The eight stored event types: id and name.
 STORED_EVENT_TYPES = {
     10: "var",
@@ -76,3 +78,35 @@ STORED_EVENT_TYPES = {
     19: "yellowcard",
     20: "redcard",
 }
+
+# The ten tables of the warehouse. Tables written by snapshot time have its date as their last column.
+WAREHOUSE = {
+    "team": "team_id bigint, team_name string, team_code string, logo_url string",
+    "competition": "competition_id bigint, competition_name string",
+    "season": "season_id bigint, season_name string",
+    "match": "match_id bigint, home_team_id bigint, away_team_id bigint, match_date timestamp_ntz",
+    "match_assignment": "match_id bigint, competition_id bigint, season_id bigint",
+    "event_type": "event_type_id int, type_name string",
+    "match_minute_stats": "match_id bigint, snapshot_ts timestamp, half int, match_minute int, "
+                          + ", ".join(f"{c} int" for c in STAT_COLUMNS) + ", snapshot_date date",
+    "match_event": "match_event_id bigint, match_id bigint, snapshot_ts timestamp, match_minute int, half int, event_type_id int, "
+                   "type_name string, team_id bigint, minute int, player_id bigint, player_name string, related_player_id bigint, "
+                   "related_player_name string, snapshot_match_id bigint, snapshot_date date",
+    "player": "player_id bigint, player_name string",
+    "player_match_event": "match_event_id bigint, player_id bigint, related_player_id bigint",
+}
+
+# Responses kept out of the warehouse, with the reason.
+QUARANTINE = "file_name string, received_at timestamp, match_id bigint, kind string, status int, reason string, capture_date date"
+
+# What the tables refer to: table -> (referring columns, table referred to, its columns).
+REFERENCES = {
+    "match": [(["home_team_id"], "team", ["team_id"]), (["away_team_id"], "team", ["team_id"])],
+    "match_assignment": [(["match_id"], "match", ["match_id"]), (["competition_id"], "competition", ["competition_id"]),
+                         (["season_id"], "season", ["season_id"])],
+    "match_minute_stats": [(["match_id"], "match", ["match_id"])],
+    "match_event": [(["snapshot_match_id", "snapshot_ts"], "match_minute_stats", ["match_id", "snapshot_ts"]),
+                    (["event_type_id"], "event_type", ["event_type_id"]), (["team_id"], "team", ["team_id"])],
+    "player_match_event": [(["match_event_id"], "match_event", ["match_event_id"]), (["player_id"], "player", ["player_id"]),
+                           (["related_player_id"], "player", ["player_id"])],
+}

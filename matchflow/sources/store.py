@@ -1,17 +1,23 @@
-"""The stored tables: Parquet folders under one root, written insert-if-absent.
+"""The stored tables: Parquet folders under one root, written insert-if-absent or replaced by key.
 
 Plain Parquet has no MERGE, so "insert if absent" is an anti join against the keys already stored,
 followed by an append. Each append is one Spark job whose files are committed together, so a failed
 or retried job leaves either all or none of its rows. Appends of one batch are made in a fixed
 order (alerts before events), so a retried batch loses nothing and duplicates nothing.
+
+Tables that hold the current state of each match are replaced by key instead. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from matchflow.sources.schemas import QUARANTINE, WAREHOUSE
 
 # table -> (key columns, partition column or None)
 TABLES = {
@@ -20,8 +26,9 @@ TABLES = {
     "season": (["season_id"], None),
     "match": (["match_id"], None),
     "match_assignment": (["match_id"], None),
+    "event_type": (["event_type_id"], None),
     "seed_results": (["match_id", "fetched_at"], None),
-    "quarantine": (["file_name", "received_at", "kind", "match_id"], "capture_date"),
+    "quarantine": (["file_name", "received_at", "kind", "match_id", "status", "reason"], "capture_date"),
     "snapshot_outcomes": (["match_id", "snapshot_ts"], "snapshot_date"),
     "goal_alerts": (["match_event_id"], "snapshot_date"),
     "match_minute_stats": (["match_id", "snapshot_ts"], "snapshot_date"),
@@ -29,22 +36,37 @@ TABLES = {
     "player": (["player_id"], None),
     "player_match_event": (["match_event_id", "player_id"], None),
     "constraint_violations": (["table_name", "row_key", "rule"], None),
-    "finished_snapshots": (["match_id", "snapshot_ts"], None),
     "alert_outbox": (["match_event_id"], None),
     "alert_log": (["batch_id"], None),
     "live_feed": (["match_id", "snapshot_ts"], "snapshot_date"),
-    "archive": (["file_name", "received_at", "match_id", "snapshot_ts"], "capture_date"),
-    "match_timeline": (["match_id", "match_minute"], None),
-    "momentum": (["match_id", "match_minute"], None),
+    "archive": (["received_at", "content"], "capture_date"),
 }
 
+# Matches whose ids share these leading digits are replaced together.
+IDS_IN_RANGE = 10_000
+
+# State of each match: table -> (key columns, partition column). A key never changes its partition.
+STATE_TABLES = {
+    "match_lifecycle": (["match_id"], "id_range"),
+    "match_timeline": (["match_id"], "match_day"),
+    "momentum": (["match_id"], "match_day"),
+}
 
 # Tables keyed by an event id. A match can be resumed days later and repeat its events, so a stored event
-# is looked up on every date; only the key column is read for that.
+# is looked up on every date. Event ids grow with time, so the range of a batch's ids rules out nearly all older files.
 ON_ANY_DATE = {"goal_alerts", "match_event"}
 
+DECLARED = {**WAREHOUSE, "quarantine": QUARANTINE}
+
 # Folder of empty tables that keep each table's schema: a partitioned table without rows has no files to tell it.
 SCHEMAS = "table_schemas"
+# Marks a replacement that a restarted job has put in place.
+DONE = "_REPLACED"
+
+
+def id_range() -> Column:
+    """The partition of a match in tables that are looked up by match."""
+    return F.floor(F.col("match_id") / IDS_IN_RANGE)
 
 
 @dataclass(frozen=True)
@@ -57,21 +79,29 @@ class Store:
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
 
+    def _located(self, name: str) -> tuple:
+        """The file system that holds a table or file below the root, and its path there."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+
     def exists(self, table: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hadoop_path)
+        files, path = self._located(table)
+        return files.exists(path)
+
+    def create(self, table: str, schema: StructType | str | None = None) -> None:
+        """An empty table with declared column names and types; a table that exists stays as it is."""
+        empty = self.spark.createDataFrame([], schema or DECLARED[table])
+        empty.write.mode("ignore").parquet(self.path(f"{SCHEMAS}/{table}"))
 
     def read(self, table: str, like: DataFrame | None = None) -> DataFrame | None:
-        """The stored table, or None when nothing was stored yet (or an empty frame shaped ``like``)."""
+        """The stored table, or None when it was never created or written (or an empty frame shaped ``like``)."""
+        schema = None
+        if self.exists(f"{SCHEMAS}/{table}"):
+            schema = self.spark.read.parquet(self.path(f"{SCHEMAS}/{table}")).schema
         if self.exists(table):
-            reader = self.spark.read
-            if self.exists(f"{SCHEMAS}/{table}"):
-                reader = reader.schema(self.spark.read.parquet(self.path(f"{SCHEMAS}/{table}")).schema)
-            return reader.parquet(self.path(table))
-        if like is not None:
-            return self.spark.createDataFrame([], like.schema)
+            return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(self.path(table))
+        if schema or like is not None:
+            return self.spark.createDataFrame([], schema or like.schema)
         return None
 
     def append_if_absent(self, rows: DataFrame, table: str) -> None:
@@ -80,27 +110,67 @@ class Store:
         The caller passes at most one row per key. When the table has a partition column, the stored
         keys are first narrowed to the partitions this batch touches (a semi join, which lets Spark
         prune partitions at run time), so the anti join does not scan the whole history. Tables in
-        ``ON_ANY_DATE`` are the exception.
+        ``ON_ANY_DATE`` are narrowed to the range of the batch's keys instead. Rows of a declared table take its
+        columns: others are left out, missing ones are null.
         """
         keys, partition = TABLES[table]
         if partition and partition not in rows.columns:
             rows = rows.withColumn(partition, F.to_date(self._partition_source(table)))
+        if table in DECLARED:
+            declared = StructType.fromDDL(DECLARED[table])
+            rows = rows.select([(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in declared])
         stored = self.read(table)
         fresh = rows
         if stored is not None:
             target = stored
-            if partition and table not in ON_ANY_DATE:
+            if table in ON_ANY_DATE:
+                first, last = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
+                target = stored.where(F.col(keys[0]).between(first, last))
+            elif partition:
                 target = stored.join(rows.select(partition).distinct(), partition, "left_semi")
             target = target.select(*[F.col(k).alias(f"_stored_{k}") for k in keys])
             cond = [rows[k].eqNullSafe(target[f"_stored_{k}"]) for k in keys]
             fresh = rows.join(target, cond, "left_anti")
-        if stored is None:
-            fresh.limit(0).write.mode("ignore").parquet(self.path(f"{SCHEMAS}/{table}"))
+        else:
+            self.create(table, rows.schema)
         writer = fresh.write.mode("append")
         if partition:
             writer = writer.partitionBy(partition)
         writer.parquet(self.path(table))
 
+    def replace_by_key(self, rows: DataFrame, table: str) -> None:
+        """Put rows in place of all stored ones with their key; other keys stay.
+
+        Only the partitions of the given rows are written anew. Their new content is complete in a folder of its own
+        before the old one is touched. A job that is stopped in between leaves that folder, and the next
+        replacement puts it in place first, so no row is lost.
+        """
+        keys, partition = STATE_TABLES[table]
+        self._finish_replacements(table)
+        self.create(table, rows.schema)
+        stored = self.read(table).join(rows.select(partition).distinct(), partition, "left_semi")
+        kept = stored.join(rows.select(keys).distinct(), keys, "left_anti")
+        prepared = f"{table}_replacements/{uuid4().hex}"
+        rows.unionByName(kept).write.parquet(self.path(prepared))
+        self._put_in_place(prepared, table)
+        files, path = self._located(prepared)
+        files.delete(path, True)
+
+    def _put_in_place(self, prepared: str, table: str) -> None:
+        content = self.spark.read.schema(self.read(table).schema).parquet(self.path(prepared))
+        writer = content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(STATE_TABLES[table][1]).parquet(self.path(table))
+
+    def _finish_replacements(self, table: str) -> None:
+        if not self.exists(f"{table}_replacements"):
+            return
+        files, path = self._located(f"{table}_replacements")
+        for found in files.listStatus(path):
+            prepared = f"{table}_replacements/{found.getPath().getName()}"
+            if self.exists(f"{prepared}/_SUCCESS") and not self.exists(f"{prepared}/{DONE}"):
+                self._put_in_place(prepared, table)
+                files.create(self._located(f"{prepared}/{DONE}")[1]).close()
+
     @staticmethod
     def _partition_source(table: str) -> str:
         return "received_at" if table in ("quarantine", "archive") else "snapshot_ts"

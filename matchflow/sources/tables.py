@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchflow.sources.schemas import INPUT_SCHEMAS
+from matchflow.sources.schemas import INPUT_SCHEMAS, SAVED_RESPONSES
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,6 +14,11 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def read_saved_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved response files with their raw text."""
+    return spark.read.schema(SAVED_RESPONSES).parquet(f"{folder.rstrip('/')}/saved_responses.parquet")
+
+
 @dataclass(frozen=True)
 class Inputs:
     """The six landed inputs of the service."""

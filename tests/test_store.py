@@ -47,3 +47,39 @@ def test_a_partitioned_table_without_rows_can_be_read_and_filled(spark, tmp_path
     store.append_if_absent(goal, "goal_alerts")
     store.append_if_absent(goal, "goal_alerts")
     assert [(r.match_event_id, str(r.snapshot_date)) for r in store.read("goal_alerts").collect()] == [(7, "2025-03-01")]
+
+
+STATE = "match_id long, finished_at int, id_range long"
+
+
+def state(spark, *rows):
+    return spark.createDataFrame([(m, at, m // 10_000) for m, at in rows], STATE)
+
+
+def test_only_the_given_matches_are_replaced(spark):
+    store = Store(spark, new_work_path(spark, "store"))
+    store.replace_by_key(state(spark, (1, 5), (2, 5), (20_001, 5)), "match_lifecycle")
+    store.replace_by_key(state(spark, (2, 6), (3, 6)), "match_lifecycle")
+    store.replace_by_key(state(spark), "match_lifecycle")
+    assert sorted((r.match_id, r.finished_at) for r in store.read("match_lifecycle").collect()) == [(1, 5), (2, 6), (3, 6), (20_001, 5)]
+
+
+def test_a_replacement_cut_short_is_put_in_place_once(spark):
+    store = Store(spark, new_work_path(spark, "store"))
+    store.replace_by_key(state(spark, (1, 5), (2, 5)), "match_lifecycle")
+    # The job was stopped after it had prepared the new rows, perhaps with the old ones already gone.
+    state(spark, (1, 6), (2, 5)).write.parquet(store.path("match_lifecycle_replacements/stopped"))
+    for newest in (7, 8):
+        store.replace_by_key(state(spark, (3, newest)), "match_lifecycle")
+        assert sorted((r.match_id, r.finished_at) for r in store.read("match_lifecycle").collect()) == [(1, 6), (2, 5), (3, newest)]
+        store.replace_by_key(state(spark, (1, 6)), "match_lifecycle")
+
+
+def test_created_tables_keep_their_declared_columns(spark):
+    store = Store(spark, new_work_path(spark, "store"))
+    store.create("player")
+    assert store.read("player").count() == 0
+    store.append_if_absent(spark.createDataFrame([("A", 7, True)], "player_name string, player_id int, extra boolean"), "player")
+    store.create("player")
+    assert store.read("player").dtypes == [("player_id", "bigint"), ("player_name", "string")]
+    assert [tuple(r) for r in store.read("player").collect()] == [(7, "A")]
