@@ -13,8 +13,8 @@ OBSERVATION_WINDOW_HOURS = 3
 
 
 def upcoming_fixtures(catalog: DataFrame, stats: DataFrame) -> DataFrame:
-    """Seeded matches with no stored stats row yet (no date filter: unpolled past matches count)."""
-    return catalog.join(stats.select("match_id"), "match_id", "left_anti")
+    """Seeded matches with no stored stats row yet, in date order (no date filter: unpolled past matches count)."""
+    return catalog.join(stats.select("match_id"), "match_id", "left_anti").orderBy("match_date", "match_id")
 
 
 def fixtures_by_competition(upcoming: DataFrame) -> DataFrame:

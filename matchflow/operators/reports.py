@@ -97,6 +97,15 @@ def report_facts(results: DataFrame, closing: DataFrame, stats: DataFrame, key_e
     )
 
 
+def facts_of(facts: DataFrame, catalog: DataFrame, match_ids: list[int]) -> DataFrame:
+    """The facts of the matches asked for. An id that the catalogue lacks is an error; an unfinished match has no row."""
+    asked = facts.sparkSession.createDataFrame([(i,) for i in match_ids], "match_id bigint")
+    unknown = sorted(r.match_id for r in asked.join(catalog, "match_id", "left_anti").distinct().collect())
+    if unknown:
+        raise ValueError(f"no such match: {', '.join(map(str, unknown))}")
+    return facts.join(asked, "match_id", "left_semi")
+
+
 def report_prompts(facts: DataFrame) -> DataFrame:
     """The instruction text for the text model, built per match from its facts."""
     def stat_line(r: Column) -> Column:

@@ -120,24 +120,23 @@ def momentum_sides(moment: DataFrame) -> DataFrame:
 def rolling_rates(deltas: DataFrame) -> DataFrame:
     """Mean change per row of each radar measure over the last ``n = min(15, minute)`` rows.
 
-    The frame length depends on the minute, which a window frame cannot. A fixed 15-row sum divided by
-    ``n`` is exact: minutes in the timeline are distinct and non-negative, so when ``n < 15`` the
-    fixed frame can hold at most one extra row, the match's first, whose delta is 0.
+    The frame length depends on the minute, which a window frame cannot, so a fixed frame gathers the last 15 rows
+    and each row takes the last ``n`` of them.
     """
+    measures = [f"d_{stat}_{side}" for stat in RADAR for side in ("home", "away")]
     frame = by_minute().rowsBetween(-(RADAR_FRAME - 1), Window.currentRow)
     n = F.least(F.lit(RADAR_FRAME), F.col("match_minute"))
-    enough = (n >= 1) & (F.row_number().over(by_minute()) >= n)
+    gathered = deltas.select("match_id", "match_minute", F.collect_list(F.struct(*measures)).over(frame).alias("_rows"))
+    recent = gathered.withColumn("_rows", F.when((n >= 1) & (F.size("_rows") >= n), F.slice("_rows", -n, n)))
+
+    def mean(measure: str) -> Column:
+        return F.aggregate("_rows", F.lit(0).cast("bigint"), lambda total, row: total + row[measure]) / n
 
-    means = {
-        f"_mean_{stat}_{side}": F.when(enough, F.sum(f"d_{stat}_{side}").over(frame) / n)
-        for stat in RADAR for side in ("home", "away")
-    }
     rows = F.array(*[
-        F.struct(F.lit(stat).alias("stat"), F.col(f"_mean_{stat}_home").alias("mean_home"),
-                 F.col(f"_mean_{stat}_away").alias("mean_away"))
+        F.struct(F.lit(stat).alias("stat"), mean(f"d_{stat}_home").alias("mean_home"), mean(f"d_{stat}_away").alias("mean_away"))
         for stat in RADAR
     ])
-    return deltas.withColumns(means).select("match_id", "match_minute", F.inline(rows))
+    return recent.select("match_id", "match_minute", F.inline(rows))
 
 
 def radar_shares(rates: DataFrame) -> DataFrame:

@@ -120,7 +120,7 @@ def ingest_polls(inputs: Inputs, store: Store, polls: DataFrame | None = None) -
     store.append_if_absent(rows, "snapshot_outcomes")
     update_lifecycle(store, batch)
     outcomes.unpersist()
-    data.loaded.unpersist()
+    data.live.unpersist()
     return stored_outcomes(store, batch)
 
 

@@ -113,11 +113,16 @@ class MatchData:
         outcomes = ev.snapshot_outcomes(self.clocked, self.seeded)
         return outcomes.persist(StorageLevel.MEMORY_AND_DISK) if self._persist else outcomes
 
+    @cached_property
+    def live(self) -> DataFrame:
+        """Live snapshots with their lists and outcome: the candidates for the stored tables."""
+        live = ev.snapshot_outcomes(self.snapshot_lists, self.seeded).where(F.col("state") == F.lit("live"))
+        return live.persist(StorageLevel.MEMORY_AND_DISK) if self._persist else live
+
     @cached_property
     def loaded(self) -> DataFrame:
         """Loaded snapshots with their lists: the input of stored stats, events and players."""
-        loaded = ev.snapshot_outcomes(self.snapshot_lists, self.seeded).where(F.col("outcome") == F.lit("loaded"))
-        return loaded.persist(StorageLevel.MEMORY_AND_DISK) if self._persist else loaded
+        return self.live.where(F.col("outcome") == F.lit("loaded"))
 
     @cached_property
     def events(self) -> DataFrame:
@@ -156,7 +161,7 @@ class MatchData:
     @cached_property
     def violations(self) -> DataFrame:
         return ev.constraint_violations(
-            self.outcomes.where(F.col("reason").isNotNull()), self.wide_loaded, self.events, self.player_candidates
+            self.outcomes.where(F.col("reason").isNotNull()), sn.minute_stats(self.live, self.types), self.events, self.player_candidates
         )
 
     @cached_property
