@@ -16,7 +16,7 @@ def ingest_quality_report(responses: DataFrame, fixtures: DataFrame, snapshots:
         kept_out = rows.where(F.col(reason).isNotNull() & ~F.col(reason).eqNullSafe(F.lit(good)))
         return kept_out.groupBy(F.lit(source).alias("source"), F.col(reason).alias("reason")).agg(F.count("*").alias("n"))
 
-    return (reasons(responses, "responses", "kind", "ok").union(reasons(fixtures.distinct(), "fixtures", "error"))
+    return (reasons(responses, "responses", "kind", "ok").union(reasons(fixtures, "fixtures", "error"))
             .union(reasons(snapshots, "snapshots", "outcome", "loaded")).union(reasons(violations, "constraints", "rule")))
 
 

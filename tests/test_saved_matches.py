@@ -8,6 +8,7 @@ import json
 import pytest
 
 from matchflow.plans import jobs
+from matchflow.plans.warehouse import MatchData
 from matchflow.session import new_work_path
 from matchflow.sources.responses import saved_polls
 from matchflow.sources.schemas import INPUT_SCHEMAS, SAVED_RESPONSES, WAREHOUSE
@@ -126,3 +127,11 @@ def test_a_warehouse_without_matches_has_all_tables(spark):
     empty = Inputs(**{name: frame(spark, name, []) for name in INPUT_SCHEMAS})
     rows = jobs.rebuild_warehouse(empty, Store(spark, new_work_path(spark, "store"))).collect()
     assert {r.table_name: r.n_rows for r in rows} == {name: 8 if name == "event_type" else 0 for name in WAREHOUSE}
+
+
+def test_every_live_snapshot_is_checked_not_only_loaded_ones(spark):
+    """A negative minute keeps a snapshot out, and its other faults are listed all the same."""
+    polls = [poll(1, 5, [period(9, -3, True)], [stat(1003, "home", 40_000.0)]), poll(1, 6, [period(1, 6, True)], [stat(1003, "home", 40_000.0)])]
+    rows = MatchData(inputs(spark, polls)).violations.collect()
+    assert sorted((r.row_key[-12:-7], r.rule) for r in rows) == [
+        ("05:00", "half_range"), ("05:00", "negative_minute"), ("05:00", "smallint_range"), ("06:00", "smallint_range")]

@@ -16,7 +16,7 @@ def test_quality_report_has_one_row_per_reason(spark):
         spark.createDataFrame([("loaded",), ("paused",)], "outcome string"),
         spark.createDataFrame([], "rule string"))
     assert {(r.source, r.reason): r.n for r in report.collect()} == {
-        ("responses", "error"): 2, ("responses", "corrupt"): 1, ("fixtures", "invalid_kickoff"): 1, ("snapshots", "paused"): 1}
+        ("responses", "error"): 2, ("responses", "corrupt"): 1, ("fixtures", "invalid_kickoff"): 2, ("snapshots", "paused"): 1}
 
 
 def test_possession_swings_skip_missing_values(spark):
