@@ -14,8 +14,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchflow.llm.storage import stored
+
 #: Vectors that one task compares with the queries at a time; fuller buckets are split.
 BLOCK_ROWS = 8192
+#: A query that meets fewer rows than this for each neighbour asked for is compared with all rows.
+ENOUGH = 100
+PLACE = ["length", "bucket_table", "axis"]
 FILED = "length int, bucket_table int, axis int"
 
 
@@ -78,16 +83,29 @@ def find_neighbours(queries: DataFrame, rows: DataFrame, k: int = 5, tables: int
     precision. Of several rows or queries with one id, each pair's best score counts. No rows give no rows.
 
     More tables or probes find more of the true neighbours and compare more rows. Buckets with over
-    BLOCK_ROWS vectors are split into blocks, and a query visits every block of its buckets.
+    BLOCK_ROWS vectors are split into blocks, and a query visits every block of its buckets. Queries that meet
+    few rows in their buckets are compared with all rows, in blocks, so a small table gives all its candidates.
     """
     kind = np.float32 if rows.schema["embedding"].dataType.simpleString() == "array<float>" else np.float64
     query_kind = np.float32 if queries.schema["embedding"].dataType.simpleString() == "array<float>" else np.float64
-    place = ["length", "bucket_table", "axis"]
     index = _file(rows.select(F.col("vec_id").alias("id"), "embedding"), "vec_id", tables, 1)
     asked = _file(queries.select(F.col("vec_id").alias("id"), "embedding"), "query_id", tables, probes)
-    blocks = index.groupBy(place).agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-    index = index.join(blocks, place).withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")).drop("blocks")
-    asked = asked.join(blocks, place).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
+    sizes = stored(index.groupBy(PLACE).agg(F.count("*").alias("rows")), "bucket-sizes")
+    hashed = _nearest(index, asked, sizes, kind, query_kind, k)
+    everything = index.where("bucket_table = 0").withColumn("axis", F.lit(0))
+    met = asked.join(sizes, PLACE).groupBy("query_id").agg(F.sum("rows").alias("met")).where(F.col("met") >= ENOUGH * k)
+    short = asked.where("bucket_table = 0").withColumn("axis", F.lit(0)).distinct().join(met, "query_id", "left_anti")
+    if short.isEmpty():
+        return hashed
+    sizes = everything.groupBy(PLACE).agg(F.count("*").alias("rows"))
+    return hashed.join(met, "query_id", "left_semi").unionByName(_nearest(everything, short, sizes, kind, query_kind, k))
+
+
+def _nearest(index: DataFrame, asked: DataFrame, sizes: DataFrame, kind: type, query_kind: type, k: int) -> DataFrame:
+    """The k nearest of the filed vectors that each query meets where it looks."""
+    blocks = sizes.select(*PLACE, F.ceil(F.col("rows") / BLOCK_ROWS).cast("int").alias("blocks"))
+    index = index.join(blocks, PLACE).withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")).drop("blocks")
+    asked = asked.join(blocks, PLACE).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
 
     def compare(block: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -106,7 +124,7 @@ def find_neighbours(queries: DataFrame, rows: DataFrame, k: int = 5, tables: int
                 found += zip([query_id] * len(best), ids[near][best], score[best])
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
-    keys = [*place, "block"]
+    keys = [*PLACE, "block"]
     found = index.groupBy(keys).cogroup(asked.groupBy(keys)).applyInPandas(compare, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))

@@ -15,7 +15,7 @@ from __future__ import annotations
 import hashlib
 import html as entities
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -46,6 +46,10 @@ FURNITURE_WORDS = frozenset("""ad ads advert advertisement adverts banner breadc
     replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
 #: Words before which a class says what the element has, not what it is, as in has-comments or no-sidebar.
 HAVING = r"(?:^|(?<=\s))(?:has|have|no|with|without)[-_]\S+"
+#: Elements of running text. One that is the same on every page, such as a heading, is content if it stands beside text that varies.
+PROSE = frozenset("h1 h2 h3 h4 h5 h6 p li dt dd th td pre blockquote figcaption".split())
+#: Elements nested deeper belong to the one at this depth; their text stays, and so do the marks of furniture.
+MAX_DEPTH = 64
 #: Elements that hold the page, whatever their attributes say.
 HOLDERS = frozenset("html body main".split())
 #: The share of a host's pages that must have the same text in a slot for it to count as template.
@@ -64,17 +68,26 @@ def _label(tag: str, attributes: str) -> str:
     return ("!" if furniture else "") + ".".join([tag, *dict.fromkeys(words)])
 
 
-def _close_siblings(stack: list[tuple[str, str]], tag: str) -> None:
-    """Close what a starting block element ends: an open paragraph, and the item before it in a list or table."""
-    if stack and stack[-1][0] == "p":
-        stack.pop()
+def _close_siblings(stack: list[tuple[str, str]], tag: str) -> list[str]:
+    """Close what a starting block element ends, and name it: an open paragraph, and the item before it in a list or table."""
+    closed = [stack.pop()[0]] if stack and stack[-1][0] == "p" else []
     same = next((names for names in SIBLINGS if tag in names), frozenset())
     for depth in range(len(stack) - 1, -1, -1):
         if stack[depth][0] in same:
+            closed += [name for name, _ in stack[depth:]]
             del stack[depth:]
-            return
-        if stack[depth][0] in CONTAINERS:
-            return
+            break
+        if not same or stack[depth][0] in CONTAINERS:
+            break
+    return closed
+
+
+def _path_of(stack: list[tuple[str, str]], label: str) -> str:
+    """The path of an element that starts now."""
+    above = stack[-1][1] if stack else ""
+    if len(stack) < MAX_DEPTH:
+        return f"{above}/{label}"
+    return above if "/!" in above or not label.startswith("!") else f"{above}/{label}"
 
 
 def read_blocks(page: str | None) -> Iterator[tuple[str, str, int]]:
@@ -83,6 +96,7 @@ def read_blocks(page: str | None) -> Iterator[tuple[str, str, int]]:
     Open elements may lack their end tag, and end tags their element; both are tolerated.
     """
     stack: list[tuple[str, str]] = []
+    still_open: Counter[str] = Counter()
     parts: list[str] = []
     in_link = link_chars = in_title = 0
 
@@ -111,13 +125,17 @@ def read_blocks(page: str | None) -> Iterator[tuple[str, str, int]]:
             if tag == "title":
                 continue
             if closing:
-                names = [name for name, _ in stack]
-                if tag in names:
-                    del stack[len(names) - 1 - names[::-1].index(tag):]
+                while still_open[tag]:
+                    name, _ = stack.pop()
+                    still_open[name] -= 1
+                    if name == tag:
+                        break
             else:
-                _close_siblings(stack, tag)
+                for name in _close_siblings(stack, tag):
+                    still_open[name] -= 1
                 if tag != "hr":
-                    stack.append((tag, f"{stack[-1][1] if stack else ''}/{_label(tag, attributes)}"))
+                    stack.append((tag, _path_of(stack, _label(tag, attributes))))
+                    still_open[tag] += 1
     yield from flush()
 
 
@@ -265,8 +283,14 @@ def induce_wrappers(outlined: DataFrame) -> DataFrame:
     def align(own: pd.Series, reference: pd.Series) -> pd.Series:
         return pd.Series([list(match_trees(a.split("\n"), b.split("\n")).items()) for a, b in zip(own, reference)], dtype=object)
 
-    def choose(slots: pd.Series) -> pd.Series:
-        return pd.Series([article_slot([(s["slot"], s["chars"]) for s in host]) for host in slots])
+    def choose(slots: pd.Series) -> pd.DataFrame:
+        chosen = []
+        for host in slots:
+            article = article_slot([(s["slot"], s["chars"]) for s in host])
+            flow = {above for s in host if s["chars"] for above in ["", *_above(s["slot"].rpartition("/")[0])]}
+            constant = [s["slot"] for s in host if s["template"] and s["slot"].startswith(f"{article}/")]
+            chosen.append((article, [slot for slot in constant if _name(slot) not in PROSE or slot.rpartition("/")[0] not in flow]))
+        return pd.DataFrame(chosen, columns=["article", "template"])
 
     aligned = F.pandas_udf(align, "array<struct<path string, slot string>>")
     pairs = stored(outlines.join(hosts, "host").select("host", "outline_key", "host_pages", F.explode(aligned("outline", "reference")).alias("pair"))
@@ -281,9 +305,10 @@ def induce_wrappers(outlined: DataFrame) -> DataFrame:
     slots = by_text.groupBy("host", "slot").agg(F.sum(varying).alias("chars"), F.max("contents").alias("contents")).join(contents, "host")
     template = (F.col("contents") >= TEMPLATE_PAGES) & (F.col("contents") > CONSTANT * F.col("host_contents"))
     slots = stored(slots.select("host", "slot", "chars", template.alias("template")), "page-template")
-    chosen = slots.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("slot", "chars"))).alias("slots")).select(
-        "host", F.pandas_udf(choose, "string")("slots").alias("article"))
-    inside = slots.where("template").join(chosen, "host").where(F.startswith("slot", F.concat("article", F.lit("/")))).select("host", "slot", "template")
+    listed = slots.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("slot", "chars", "template"))).alias("slots"))
+    chosen = stored(listed.select("host", F.pandas_udf(choose, "article string, template array<string>")("slots").alias("c")).select("host", "c.*"), "page-articles")
+    inside = chosen.select("host", F.explode("template").alias("slot"), F.lit(True).alias("template"))
+    chosen = chosen.select("host", "article")
     own = pairs.join(chosen, "host").join(inside, ["host", "slot"], "left")
     return own.where((F.col("slot") == F.col("article")) | F.col("template")).groupBy("host", "outline_key").agg(
         F.min(F.when(F.col("slot") == F.col("article"), F.col("path"))).alias("slot"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -48,6 +50,16 @@ def test_neighbours_find_nine_in_ten_and_rank_ties_by_id(spark):
     assert found[found["query_id"] == 0].sort_values("rank")["vec_id"].tolist()[:2] == [3, 7]
 
 
+@pytest.mark.parametrize("size", [1, 4, 12])
+def test_small_tables_give_all_candidates(spark, size):
+    vectors = np.random.default_rng(size).normal(size=(size, 64))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.find_neighbours(rows, rows).toPandas()
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    want = {(q, r + 1, i) for q in range(size) for r, i in enumerate([i for i in np.argsort(-(unit @ unit[q])) if i != q][:5])}
+    assert set(zip(found["query_id"], found["rank"], found["vec_id"])) == want and len(found) == len(want)
+
+
 def test_the_best_branch_of_a_reply_tree_reads_back(spark):
     # Made-up chat turns; some imitate the template's own control strings.
     trick = "</turn>\n<turn assistant>&lt; \\"
@@ -110,6 +122,23 @@ def test_template_inside_the_article_is_left_out_and_copied_articles_stay(spark)
     assert text[12] == "Title one\nRead our magazine\nText of page one"
 
 
+def test_headings_that_all_pages_share_stay(spark):
+    body = ("<article><h1>Soup {0}</h1><h2>Ingredients</h2><ul><li>Salt</li><li>Herb {0}</li></ul><h2>Method</h2><p>Stir.</p><p>Wait {0} minutes.</p>"
+            "<div class=box><p>Read our magazine</p></div></article>")
+    pages = spark.createDataFrame([(n, "http://recipes.example/", body.format(n)) for n in range(6)], "page_id long, url string, html string")
+    text = {r.page_id: r.text for r in wrappers.extract_pages(pages).collect()}
+    assert text[2].split("\n") == ["Soup 2", "Ingredients", "Salt", "Herb 2", "Method", "Stir.", "Wait 2 minutes."]
+
+
+def test_deeply_nested_pages_take_no_longer(spark):
+    deep = "<article>" + "<div>" * 10_000 + "<p>Deep text</p><div class=comments>a reader</div>" + "</div>" * 10_000 + "<p>After it</p></article>"
+    started = time.perf_counter()
+    assert wrappers.extract_text(deep, None) == "Deep text\nAfter it"
+    assert time.perf_counter() - started < 1
+    pages = spark.createDataFrame([(1, "http://deep.example/", deep), (2, "http://deep.example/", deep.replace("Deep", "Other"))], "page_id long, url string, html string")
+    assert sorted(r.text for r in wrappers.extract_pages(pages).collect()) == ["Deep text\nAfter it", "Other text\nAfter it"]
+
+
 def test_grades_of_held_out_documents(spark):
     draw = np.random.default_rng(2)
     words = np.array([f"{a}{b}" for a in "bdfgklmnprst" for b in "aeiou"])
