@@ -30,6 +30,8 @@ FREQUENT_SHARE = 1 / 5000
 FREQUENT_LEAST = 16
 #: Sets that one task compares with a document at a time.
 FAMILY_BLOCK = 512
+#: Sets that one task looks up in a part of a component at a time.
+VISITORS = 4096
 
 _random = np.random.default_rng(20240607)
 #: A random number per byte; A-Z has those of a-z.
@@ -229,30 +231,50 @@ def leaders(shared: DataFrame) -> DataFrame:
             .select("a", F.col("set_key").alias("b")))
 
 
+def _might_link(home: pd.DataFrame, visitors: pd.DataFrame) -> pd.DataFrame:
+    """Pairs (a, b) of a visiting set and one at home that share enough prefix shingles, from one index of those at home."""
+    found = [np.empty((2, 0), np.int64)]
+    if len(home) and len(visitors):
+        shingles = np.concatenate(home["shingles"].to_list())
+        order = np.argsort(shingles, kind="stable")
+        owner, shingles = np.repeat(np.arange(len(home)), home["shingles"].str.len())[order], shingles[order]
+        keys, sizes = home["set_key"].to_numpy(), home["size"].to_numpy().astype(np.int64)
+        for key, size, own in zip(visitors["set_key"], visitors["own_size"].astype(np.int64), visitors["own_shingles"]):
+            begin, counts = np.searchsorted(shingles, own), np.searchsorted(shingles, own, side="right")
+            counts -= begin
+            met = np.repeat(begin - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+            shared, larger = np.bincount(owner[met], minlength=len(home)), np.maximum(sizes, size)
+            enough = (4 * np.minimum(sizes, size) >= 3 * larger) & (7 * (shared + -(-3 * larger // 4) - 1) >= 3 * (sizes + size))
+            near = keys[enough & (shared > 0)]
+            found.append(np.stack([np.full(len(near), key), near]))
+    return pd.DataFrame(np.concatenate(found, axis=1).T, columns=["a", "b"])
+
+
 def across_components(shared: DataFrame, links: DataFrame) -> DataFrame:
     """Pairs (a, b) of sets that share enough prefix shingles and that the links don't connect.
 
-    Two sets meet at the rarest shingle that they share, if each has enough shingles left from there on.
-    Their shingles are then counted pair by pair, not as a row for each shingle of each pair.
+    A set visits whole components, not each of their sets: those that hold one of its shingles and have more sets
+    than its own component. There its shingles are looked up in an index of up to FAMILY_BLOCK sets at a time.
     """
     components = connected_components(links).withColumnRenamed("node", "set_key")
-    of_shingle = "PARTITION BY shingle"
-    rows = stored(
-        shared.join(components, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
-        .withColumns({"first": F.expr(f"min(component) OVER ({of_shingle})"), "last": F.expr(f"max(component) OVER ({of_shingle})"),
-                      "holders": F.expr(f"count(*) OVER ({of_shingle})")})
-        .where("first < last").select("shingle", "set_key", "size", "component", "holders")
-        .withColumn("left", F.expr("row_number() OVER (PARTITION BY set_key ORDER BY holders DESC, shingle DESC)")).drop("holders"), "shingles-by-component")
-    meet = F.expr("x.shingle = y.shingle AND x.set_key < y.set_key AND x.component <> y.component")
-    pairs = (rows.alias("x").join(rows.alias("y"), meet & _enough(F.least("x.left", "y.left"), F.col("x.size"), F.col("y.size")))
-             .select(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b")).distinct())
-    sets = rows.groupBy("set_key").agg(F.first("size").alias("size"), F.collect_list("shingle").alias("shingles"))
-
-    def side(name: str) -> DataFrame:
-        return sets.select(F.col("set_key").alias(name), F.col("size").alias(f"{name}_size"), F.col("shingles").alias(f"{name}_shingles"))
-
-    both = F.size(F.array_intersect("a_shingles", "b_shingles"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(_enough(both, F.col("a_size"), F.col("b_size"))).select("a", "b")
+    sets = shared.join(components, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
+    sets = sets.groupBy("set_key", "size", "component").agg(F.collect_list("shingle").alias("shingles"))
+    weights = sets.groupBy("component").agg(F.count("*").alias("sets"))
+    sets = stored(sets.join(weights, "component").withColumn("rank", F.struct("sets", "component")), "sets-by-component")
+    rows = sets.select("set_key", "rank", F.explode("shingles").alias("shingle"))
+    holders = rows.select("shingle", F.col("rank").alias("home")).distinct()
+    visits = stored(rows.join(holders, "shingle").where("rank < home").select("set_key", "home").distinct(), "component-visits")
+
+    block = F.pmod(F.xxhash64("set_key"), F.ceil(F.col("rank.sets") / FAMILY_BLOCK)).alias("block")
+    groups = visits.groupBy("home").agg(F.ceil(F.count("*") / VISITORS).alias("turns"))
+    home = (sets.join(groups.withColumnRenamed("home", "rank"), "rank")
+            .select(F.col("rank.component").alias("home"), block, F.explode(F.sequence(F.lit(1).cast("long"), "turns")).alias("turn"), "set_key", "size", "shingles"))
+    blocks = F.sequence(F.lit(0).cast("long"), F.ceil(F.col("home.sets") / FAMILY_BLOCK) - 1)
+    turn = (F.pmod(F.xxhash64("set_key"), F.col("turns")) + 1).alias("turn")
+    visitors = (visits.join(groups, "home").select("set_key", F.col("home.component").alias("home"), F.explode(blocks).alias("block"), turn)
+                .join(sets.select("set_key", F.col("size").alias("own_size"), F.col("shingles").alias("own_shingles")), "set_key"))
+    keys = ["home", "block", "turn"]
+    return home.groupBy(keys).cogroup(visitors.groupBy(keys)).applyInPandas(_might_link, "a long, b long")
 
 
 def link_sets(docs: DataFrame, sets: DataFrame, n_docs: int) -> DataFrame:
