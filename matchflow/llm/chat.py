@@ -14,7 +14,6 @@ from matchflow.llm.storage import stored
 
 ESCAPES = (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"))
 TURN = "<turn ([^<>]*+)>([^<]*+)</turn>"
-MAX_DEPTH = 2**24
 
 
 def escape(text: Column) -> Column:
@@ -29,34 +28,38 @@ def unescape(text: Column) -> Column:
     return text
 
 
-def reply_paths(messages: DataFrame) -> DataFrame:
-    """All root-to-leaf paths as rows (tree_id, leaf_id, message_id, distance), distance counted from the leaf.
+def score_paths(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """Per message below a root, the mean score from the root to it; and the jumps that lead back up.
 
-    Self-joins double the reach each time: n joins follow paths of 2**n messages. A message whose parent
-    is missing is a root. Parents that form a circle are an error, if a reply hangs on it; else they have
-    no leaf and give no path.
+    Messages look up those above them in self-joins that double the reach each time: the n-th jumps (tree_id,
+    message_id, above) lead up 2**n messages. Each join has one row per message, however the tree branches.
+    A message whose parent is missing is a root. Messages in a circle of parents, and all replies to them, have
+    no root and are left out: once a join brings no message to its root, only those are left.
     """
-    nodes = messages.select("tree_id", "message_id", "parent_id")
-    parents = nodes.select("tree_id", F.col("parent_id").alias("message_id"))
-    up = stored(nodes.join(nodes.select("tree_id", F.col("message_id").alias("parent_id")), ["tree_id", "parent_id"], "left_semi")
-                .select("tree_id", "message_id", F.col("parent_id").alias("above")), "reply-jumps")
-    leaves = nodes.join(parents, ["tree_id", "message_id"], "left_anti")
-    paths = [stored(leaves.select("tree_id", F.col("message_id").alias("leaf_id"), "message_id", F.lit(0).alias("distance")), "reply-paths")]
-    reach = 1
-    while True:
-        so_far = paths[0]
-        for part in paths[1:]:
-            so_far = so_far.union(part)
-        further = stored(so_far.join(up, ["tree_id", "message_id"]).select(
-            "tree_id", "leaf_id", F.col("above").alias("message_id"), (F.col("distance") + reach).alias("distance")), "reply-paths")
-        if further.isEmpty():
-            return so_far
-        if reach > MAX_DEPTH:
-            raise ValueError("a message is its own ancestor")
-        paths.append(further)
-        above = up.select("tree_id", F.col("message_id").alias("above"), F.col("above").alias("higher"))
-        up = stored(up.join(above, ["tree_id", "above"]).select("tree_id", "message_id", F.col("higher").alias("above")), "reply-jumps")
-        reach *= 2
+    known = messages.select("tree_id", F.col("message_id").alias("parent_id"), F.col("message_id").alias("above"))
+    state = stored(messages.join(known, ["tree_id", "parent_id"], "left").select(
+        "tree_id", "message_id", "above", F.coalesce("score", F.lit(0.0)).alias("total"), F.col("score").isNotNull().cast("long").alias("scored")), "reply-scores")
+    jumps, before = [], None
+    while (still := state.where("above IS NOT NULL").count()) not in (0, before):
+        climbing, before = state.where("above IS NOT NULL"), still
+        jumps.append(climbing.select("tree_id", "message_id", "above"))
+        upper = state.select("tree_id", F.col("message_id").alias("above"), F.col("above").alias("higher"),
+                             F.col("total").alias("upper_total"), F.col("scored").alias("upper_scored"))
+        climbed = climbing.join(upper, ["tree_id", "above"]).select(
+            "tree_id", "message_id", F.col("higher").alias("above"), (F.col("total") + F.col("upper_total")).alias("total"),
+            (F.col("scored") + F.col("upper_scored")).alias("scored"))
+        state = stored(state.where("above IS NULL").union(climbed), "reply-scores")
+    return state.where("above IS NULL").select("tree_id", "message_id", F.try_divide("total", "scored").alias("mean")), jumps
+
+
+def paths_to(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
+    """The messages from the root to each leaf (tree_id, leaf_id), with their distance from the leaf."""
+    paths = leaves.select("tree_id", "leaf_id", F.col("leaf_id").alias("message_id"), F.lit(0).alias("distance"))
+    for n, jump in enumerate(jumps):
+        further = paths.join(jump, ["tree_id", "message_id"]).select(
+            "tree_id", "leaf_id", F.col("above").alias("message_id"), (F.col("distance") + 2**n).alias("distance"))
+        paths = stored(paths.union(further), "reply-paths")
+    return paths
 
 
 def format_turns(turns: Column, train_on: str = "assistant") -> Column:
@@ -84,19 +87,18 @@ def format_replies(messages: DataFrame, keep: int = 1, train_on: str = "assistan
     Needs tree_id, message_id (unique in its tree), parent_id, role, text and score; other columns are left
     out. Paths rank by their mean score, nulls left out; paths without scores come last, ties go to the
     smaller leaf_id. A null role or text is written as an empty one. Messages with a null tree_id form a tree
-    of their own. No rows give no rows.
+    of their own. Replies to a circle of messages that answer each other are left out. No rows give no rows.
     """
     tree = F.struct("tree_id").alias("tree_id")  # null trees are equal inside a struct, so joins keep them
     messages = stored(messages.select(tree, "message_id", "parent_id", "role", "text", F.col("score").cast("double")), "messages")
-    steps = reply_paths(messages)
-    scores = steps.join(messages.select("tree_id", "message_id", "score"), ["tree_id", "message_id"])
+    means, jumps = score_paths(messages)
+    parents = messages.select("tree_id", F.col("parent_id").alias("message_id"))
     order = Window.partitionBy("tree_id").orderBy(F.desc_nulls_last("mean"), "leaf_id")
-    chosen = (scores.groupBy("tree_id", "leaf_id").agg(F.avg("score").alias("mean"))
+    chosen = (means.join(parents, ["tree_id", "message_id"], "left_anti").withColumnRenamed("message_id", "leaf_id")
               .withColumn("place", F.row_number().over(order)).where(F.col("place") <= keep))
     turn = F.struct((-F.col("distance")).alias("place"), F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     return (
-        steps.join(chosen.select("tree_id", "leaf_id"), ["tree_id", "leaf_id"], "left_semi")
-        .join(messages, ["tree_id", "message_id"])
+        paths_to(stored(chosen, "chosen-leaves"), jumps).join(messages, ["tree_id", "message_id"])
         .groupBy("tree_id", "leaf_id").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
         .withColumn("chat", format_turns(F.col("turns"), train_on))
         .select("tree_id.tree_id", "leaf_id", "chat.formatted", "chat.loss")

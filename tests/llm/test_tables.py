@@ -72,6 +72,15 @@ def test_the_best_branch_of_a_reply_tree_reads_back(spark):
     assert (read[1].leaf_id, read[1].loss, read[2].loss) == (4, [trick], ["alone"])
 
 
+def test_replies_to_a_circle_are_left_out_and_long_threads_are_whole(spark):
+    # Made-up chat turns: 1 and 2 answer each other and 3 answers them; tree 2 is a thread with a side reply to each message.
+    thread = [(2, n, n - 1, "user", str(n), 1.0) for n in range(1, 12)] + [(2, 100 + n, n, "user", "side", 0.0) for n in range(1, 11)]
+    rows = [(1, 1, 2, "user", "a", 1.0), (1, 2, 1, "user", "b", 1.0), (1, 3, 1, "user", "c", 1.0), (1, 4, None, "user", "d", 0.0)]
+    chats = chat.format_replies(spark.createDataFrame(rows + thread, "tree_id long, message_id long, parent_id long, role string, text string, score double"))
+    read = {r.tree_id: (r.leaf_id, [t.text for t in r.turns]) for r in chats.select("tree_id", "leaf_id", chat.read_turns(F.col("formatted")).alias("turns")).collect()}
+    assert read == {1: (4, ["d"]), 2: (11, [str(n) for n in range(1, 12)])}
+
+
 def test_messages_without_a_tree_id_form_one_conversation(spark):
     # Made-up chat turns.
     rows = spark.createDataFrame([(None, 1, "user", "Hello"), (None, 2, "assistant", "Hi"), (7, 1, "user", "Bye")], "conv_id long, turn int, role string, text string")
