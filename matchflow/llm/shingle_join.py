@@ -232,26 +232,30 @@ def leaders(shared: DataFrame) -> DataFrame:
 def across_components(shared: DataFrame, links: DataFrame) -> DataFrame:
     """Pairs (a, b) of sets that share enough prefix shingles and that the links don't connect.
 
-    Two sets meet at the rarest shingle that they share, if each has enough shingles left from there on.
-    Their shingles are then counted pair by pair, not as a row for each shingle of each pair.
+    Shingles that the same sets hold, such as those of one passage, are one run with a weight, so two sets
+    meet once for a passage and not for each of its shingles. They meet at the rarest run that they share, if
+    each has enough shingles left from there on; then the weights of all their shared runs are added up.
     """
     components = connected_components(links).withColumnRenamed("node", "set_key")
     of_shingle = "PARTITION BY shingle"
+    holders = F.expr(f"struct(count(*) OVER ({of_shingle}) AS n, bit_xor(xxhash64(set_key)) OVER ({of_shingle}) AS one, "
+                     f"bit_xor(xxhash64(set_key, 1)) OVER ({of_shingle}) AS two)")
     rows = stored(
         shared.join(components, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
-        .withColumns({"first": F.expr(f"min(component) OVER ({of_shingle})"), "last": F.expr(f"max(component) OVER ({of_shingle})"),
-                      "holders": F.expr(f"count(*) OVER ({of_shingle})")})
-        .where("first < last").select("shingle", "set_key", "size", "component", "holders")
-        .withColumn("left", F.expr("row_number() OVER (PARTITION BY set_key ORDER BY holders DESC, shingle DESC)")).drop("holders"), "shingles-by-component")
-    meet = F.expr("x.shingle = y.shingle AND x.set_key < y.set_key AND x.component <> y.component")
+        .withColumns({"first": F.expr(f"min(component) OVER ({of_shingle})"), "last": F.expr(f"max(component) OVER ({of_shingle})"), "run": holders})
+        .where("first < last").groupBy("set_key", "size", "component", "run").agg(F.count("*").alias("weight"))
+        .withColumn("left", F.expr("sum(weight) OVER (PARTITION BY set_key ORDER BY run DESC ROWS UNBOUNDED PRECEDING)")), "runs-by-component")
+    meet = F.expr("x.run = y.run AND x.set_key < y.set_key AND x.component <> y.component")
     pairs = (rows.alias("x").join(rows.alias("y"), meet & _enough(F.least("x.left", "y.left"), F.col("x.size"), F.col("y.size")))
              .select(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b")).distinct())
-    sets = rows.groupBy("set_key").agg(F.first("size").alias("size"), F.collect_list("shingle").alias("shingles"))
+    # Written as texts, which array_intersect finds by hash; it would compare structs one by one.
+    named = F.concat_ws(":", "run.one", "run.two", "weight")
+    sets = rows.groupBy("set_key").agg(F.first("size").alias("size"), F.collect_list(named).alias("runs"))
 
     def side(name: str) -> DataFrame:
-        return sets.select(F.col("set_key").alias(name), F.col("size").alias(f"{name}_size"), F.col("shingles").alias(f"{name}_shingles"))
+        return sets.select(F.col("set_key").alias(name), F.col("size").alias(f"{name}_size"), F.col("runs").alias(f"{name}_runs"))
 
-    both = F.size(F.array_intersect("a_shingles", "b_shingles"))
+    both = F.aggregate(F.array_intersect("a_runs", "b_runs"), F.lit(0).cast("long"), lambda total, run: total + F.substring_index(run, ":", -1).cast("long"))
     return pairs.join(side("a"), "a").join(side("b"), "b").where(_enough(both, F.col("a_size"), F.col("b_size"))).select("a", "b")
 
 
