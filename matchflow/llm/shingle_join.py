@@ -232,21 +232,24 @@ def leaders(shared: DataFrame) -> DataFrame:
 def across_components(shared: DataFrame, links: DataFrame) -> DataFrame:
     """Pairs (a, b) of sets that share enough prefix shingles and that the links don't connect.
 
-    Shingles that the same sets hold, such as those of one passage, are one run with a weight, so two sets
-    meet once for a passage and not for each of its shingles. They meet at the rarest run that they share, if
-    each has enough shingles left from there on; then the weights of all their shared runs are added up.
+    Shingles that the same sets hold, such as those of one passage, are one run with a weight. Each run is led
+    by its smallest set, and all sets of the runs with one leader are a family. Two sets that share a run are in
+    a family together, and few runs of similar sets have different leaders, so they meet once or twice and not
+    at every run. They meet if both have enough shingles left from their rarest run in the family on; then the
+    weights of all their shared runs are added up.
     """
     components = connected_components(links).withColumnRenamed("node", "set_key")
     of_shingle = "PARTITION BY shingle"
     holders = F.expr(f"struct(count(*) OVER ({of_shingle}) AS n, bit_xor(xxhash64(set_key)) OVER ({of_shingle}) AS one, "
-                     f"bit_xor(xxhash64(set_key, 1)) OVER ({of_shingle}) AS two)")
+                     f"bit_xor(xxhash64(set_key, 1)) OVER ({of_shingle}) AS two, min(set_key) OVER ({of_shingle}) AS leader)")
     rows = stored(
         shared.join(components, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
         .withColumns({"first": F.expr(f"min(component) OVER ({of_shingle})"), "last": F.expr(f"max(component) OVER ({of_shingle})"), "run": holders})
         .where("first < last").groupBy("set_key", "size", "component", "run").agg(F.count("*").alias("weight"))
         .withColumn("left", F.expr("sum(weight) OVER (PARTITION BY set_key ORDER BY run DESC ROWS UNBOUNDED PRECEDING)")), "runs-by-component")
-    meet = F.expr("x.run = y.run AND x.set_key < y.set_key AND x.component <> y.component")
-    pairs = (rows.alias("x").join(rows.alias("y"), meet & _enough(F.least("x.left", "y.left"), F.col("x.size"), F.col("y.size")))
+    families = rows.groupBy("run.leader", "set_key", "size", "component").agg(F.max("left").alias("left"))
+    meet = F.expr("x.leader = y.leader AND x.set_key < y.set_key AND x.component <> y.component")
+    pairs = (families.alias("x").join(families.alias("y"), meet & _enough(F.least("x.left", "y.left"), F.col("x.size"), F.col("y.size")))
              .select(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b")).distinct())
     # Written as texts, which array_intersect finds by hash; it would compare structs one by one.
     named = F.concat_ws(":", "run.one", "run.two", "weight")
