@@ -163,6 +163,25 @@ def first_ok_fixtures(resolved: DataFrame) -> DataFrame:
     return resolved.where("ok").withColumn("_rn", F.row_number().over(order)).where("_rn = 1").drop("_rn")
 
 
+def latest_ok_fixtures(resolved: DataFrame) -> DataFrame:
+    """What the last fetched ok fixture row says of each match; of two fetched at once, the one with the later kickoff."""
+    said = ["kickoff", "home_team_id", "away_team_id", "league_id", "season_id"]
+    return resolved.where("ok").groupBy("match_id").agg(F.max(F.struct("fetched_at", *said)).alias("latest")).select(
+        "match_id", F.col("latest.kickoff").alias("match_date"), "latest.home_team_id", "latest.away_team_id",
+        F.col("latest.league_id").alias("competition_id"), "latest.season_id")
+
+
+def changed_values(stored: DataFrame, latest: DataFrame, table: str, key: str, columns: list[str]) -> DataFrame:
+    """One row per value of the stored table that differs from the latest one; times as UTC text, to the second."""
+    def text(side: str, column: str) -> Column:
+        value = F.col(f"{side}.{column}")
+        return F.date_format(value, "yyyy-MM-dd HH:mm:ss") if column == "match_date" else value.cast("string")
+
+    values = F.array(*[F.struct(F.lit(c).alias("column_name"), text("s", c).alias("old_value"), text("l", c).alias("new_value")) for c in columns])
+    changed = F.filter(values, lambda v: ~v["old_value"].eqNullSafe(v["new_value"]))
+    return stored.alias("s").join(latest.alias("l"), key).select(F.lit(table).alias("table_name"), F.col(key).alias("id"), F.inline(changed))
+
+
 def match_catalog(first_ok: DataFrame) -> DataFrame:
     """Every seeded match with kickoff date, team, competition and season names."""
     return first_ok.select(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -63,3 +63,31 @@ def event_corrections(first_seen: DataFrame, snapshots: DataFrame) -> DataFrame:
         F.col("team_id").alias("stored_team_id"), F.col("now.participant_id").alias("latest_team_id"),
         F.col("player_id").alias("stored_player_id"), F.col("now.player_id").alias("latest_player_id"),
     ).where(F.col("change").isNotNull())
+
+
+def team_season_stats(matches: DataFrame, finished: DataFrame, stats: DataFrame) -> DataFrame:
+    """How each team played over a season, from the closing stats row of its finished matches.
+
+    Columns ending in _for are means of the team's own totals, those in _against of its opponents'. A missing total is
+    left out of its mean. Pass accuracy is that of all passes together, over matches that have both counts.
+    """
+    totals = ["shots", "danger_attacks", "corners"]
+    closing = stats.join(finished, "match_id", "left_semi").groupBy("match_id").agg(F.max_by(
+        F.struct("possession_home", *[f"{t}_{side}" for t in (*totals, "passes", "successful_passes") for side in ("home", "away")]),
+        F.struct("match_minute", "half", "snapshot_ts")).alias("last"))
+
+    def team(own: str, other: str) -> Column:
+        possession = F.col("last.possession_home")
+        both = F.col(f"last.passes_{own}").isNotNull() & F.col(f"last.successful_passes_{own}").isNotNull()
+        return F.struct(
+            F.col(f"{own}_team_id").alias("team_id"), F.col(f"{own}_team").alias("team_name"),
+            (possession if own == "home" else 100 - possession).alias("possession"),
+            *[F.col(f"last.{t}_{side}").alias(f"{t}_{name}") for t in totals for side, name in ((own, "for"), (other, "against"))],
+            F.when(both, F.col(f"last.passes_{own}")).alias("passes"), F.when(both, F.col(f"last.successful_passes_{own}")).alias("successful"))
+
+    rows = matches.join(closing, "match_id").select(
+        F.col("league_id").alias("competition_id"), "season_id", F.inline(F.array(team("home", "away"), team("away", "home"))))
+    means = ["possession", *[f"{t}_{name}" for t in totals for name in ("for", "against")]]
+    return rows.groupBy("competition_id", "season_id", "team_id").agg(
+        F.min("team_name").alias("team_name"), F.count("*").alias("matches"), *[F.avg(c).alias(c) for c in means],
+        F.try_divide(F.sum("successful"), F.sum("passes")).alias("pass_accuracy"))

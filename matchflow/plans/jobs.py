@@ -10,6 +10,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from matchflow.operators import events as ev
 from matchflow.operators import fixtures as fx
@@ -17,14 +18,19 @@ from matchflow.operators import reports as rp
 from matchflow.operators import responses as rs
 from matchflow.operators.responses import POLL_COLUMNS
 from matchflow.plans.warehouse import Analytics, MatchData
+from matchflow.session import new_work_path
 from matchflow.sources.responses import saved_polls
 from matchflow.sources.schemas import REFERENCES, STAT_COLUMNS, STORED_EVENT_TYPES, WAREHOUSE
-from matchflow.sources.store import Store, id_range
+from matchflow.sources.store import TABLES, Store, id_range
 from matchflow.sources.tables import Inputs
 
 OUTCOME_COLUMNS = ["match_id", "snapshot_ts", "outcome", "reason", "new_events", "new_goals"]
 
 
+# Stored tables of names: table -> (key, name column).
+NAME_TABLES = {name: (f"{name}_id", f"{name}_name") for name in ("team", "competition", "season")}
+
+
 def _first_by(df: DataFrame, key: str, order: list[str]) -> DataFrame:
     w = Window.partitionBy(key).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
@@ -69,6 +75,41 @@ def seed_fixtures(inputs: Inputs, store: Store, feed: DataFrame | None = None) -
     )
 
 
+def refresh_master_data(inputs: Inputs, store: Store) -> DataFrame:
+    """Bring the stored matches and names up to date with the provider; one row per value that changed.
+
+    Seeding keeps what it stored first. This job takes over moved kickoffs, changed teams, competitions and seasons
+    from each match's latest ok fixture row, and new names. A name that the provider lacks or has as empty
+    text stays. Other rows and values are kept, so a second run finds no changes; neither does a run after
+    one that was stopped in between miss any.
+    """
+    data = MatchData(inputs)
+    for table in ("match", "match_assignment", *NAME_TABLES):
+        store.finish_replacements(table)
+    latest = {"match": fx.latest_ok_fixtures(data.resolved)}
+    latest["match_assignment"] = latest["match"]
+    stored = {table: store.read(table) for table in latest}
+    changes = [fx.changed_values(stored["match"], latest["match"], "match", "match_id", ["match_date", "home_team_id", "away_team_id"]),
+               fx.changed_values(stored["match_assignment"], latest["match"], "match_assignment", "match_id", ["competition_id", "season_id"])]
+    names = fx.name_lookup(inputs.stored_entities, inputs.provider_entities).where("stored_name <> '' AND provider_name <> ''")
+    for table, (key, name) in NAME_TABLES.items():
+        known = names.where(F.col("kind") == table).withColumnRenamed("entity_id", key)
+        # A name given before the store existed is in the store only after its first change.
+        stored[table] = known.join(store.read(table), key, "left").withColumn(name, F.coalesce(name, "stored_name")).drop("kind", "stored_name", "provider_name")
+        latest[table] = known.select(key, F.col("provider_name").alias(name))
+        changes.append(fx.changed_values(stored[table], latest[table], table, key, [name]))
+    path = new_work_path(store.spark, "changed-values")
+    reduce(DataFrame.union, changes).write.parquet(path)
+    changed = store.spark.read.parquet(path)
+    for table in [row.table_name for row in changed.select("table_name").distinct().collect()]:
+        key = TABLES[table][0][0]
+        ids = changed.where(F.col("table_name") == table).select(F.col("id").alias(key)).distinct()
+        new = latest[table].join(ids, key, "left_semi")
+        kept = stored[table].select(key, *[c for c in stored[table].columns if c not in new.columns])
+        store.replace_by_key(new.join(kept, key).select(*StructType.fromDDL(WAREHOUSE[table]).names), table)
+    return changed
+
+
 # ---- snapshot ingest -------------------------------------------------------------------------
 def ingest_polls(inputs: Inputs, store: Store, polls: DataFrame | None = None) -> DataFrame:
     """Load landed polls into the stored stats, events, players and links; report every snapshot.

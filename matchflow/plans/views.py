@@ -338,6 +338,11 @@ def late_goal_share(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.late_goal_share(data.first_seen, data.first_ok)
 
 
+def team_season_stats(spark: SparkSession, folder: str) -> DataFrame:
+    data = _data(spark, folder)
+    return summaries.team_season_stats(data.first_ok, data.lifecycle.where("finished_at IS NOT NULL"), data.stats)
+
+
 def event_corrections(spark: SparkSession, folder: str) -> DataFrame:
     data = _data(spark, folder)
     return summaries.event_corrections(data.first_seen, data.snapshot_lists)

@@ -45,8 +45,13 @@ TABLES = {
 # Matches whose ids share these leading digits are replaced together.
 IDS_IN_RANGE = 10_000
 
-# State of each match: table -> (key columns, partition column). A key never changes its partition.
+# Tables whose rows are replaced: table -> (key columns, partition column or None). A key never changes its partition.
 STATE_TABLES = {
+    "team": (["team_id"], None),
+    "competition": (["competition_id"], None),
+    "season": (["season_id"], None),
+    "match": (["match_id"], None),
+    "match_assignment": (["match_id"], None),
     "match_lifecycle": (["match_id"], "id_range"),
     "match_timeline": (["match_id"], "match_day"),
     "momentum": (["match_id"], "match_day"),
@@ -119,6 +124,8 @@ class Store:
         if table in DECLARED:
             declared = StructType.fromDDL(DECLARED[table])
             rows = rows.select([(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in declared])
+        if table in STATE_TABLES:
+            self.finish_replacements(table)
         stored = self.read(table)
         fresh = rows
         if stored is not None:
@@ -141,14 +148,16 @@ class Store:
     def replace_by_key(self, rows: DataFrame, table: str) -> None:
         """Put rows in place of all stored ones with their key; other keys stay.
 
-        Only the partitions of the given rows are written anew. Their new content is complete in a folder of its own
+        Only the partitions of the given rows are written anew, or the whole of a table without any. Their new content is complete in a folder of its own
         before the old one is touched. A job that is stopped in between leaves that folder, and the next
         replacement puts it in place first, so no row is lost.
         """
         keys, partition = STATE_TABLES[table]
-        self._finish_replacements(table)
+        self.finish_replacements(table)
         self.create(table, rows.schema)
-        stored = self.read(table).join(rows.select(partition).distinct(), partition, "left_semi")
+        stored = self.read(table)
+        if partition:
+            stored = stored.join(rows.select(partition).distinct(), partition, "left_semi")
         kept = stored.join(rows.select(keys).distinct(), keys, "left_anti")
         prepared = f"{table}_replacements/{uuid4().hex}"
         rows.unionByName(kept).write.parquet(self.path(prepared))
@@ -159,9 +168,11 @@ class Store:
     def _put_in_place(self, prepared: str, table: str) -> None:
         content = self.spark.read.schema(self.read(table).schema).parquet(self.path(prepared))
         writer = content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(STATE_TABLES[table][1]).parquet(self.path(table))
+        partition = STATE_TABLES[table][1]
+        (writer.partitionBy(partition) if partition else writer).parquet(self.path(table))
 
-    def _finish_replacements(self, table: str) -> None:
+    def finish_replacements(self, table: str) -> None:
+        """Put in place what a replacement that was stopped in between has prepared."""
         if not self.exists(f"{table}_replacements"):
             return
         files, path = self._located(f"{table}_replacements")

@@ -135,3 +135,22 @@ def test_every_live_snapshot_is_checked_not_only_loaded_ones(spark):
     rows = MatchData(inputs(spark, polls)).violations.collect()
     assert sorted((r.row_key[-12:-7], r.rule) for r in rows) == [
         ("05:00", "half_range"), ("05:00", "negative_minute"), ("05:00", "smallint_range"), ("06:00", "smallint_range")]
+
+
+def test_refreshed_master_data_follows_the_provider(spark):
+    given = inputs(spark, [])
+    moved = {**fixture(1), "fetched_at": KICKOFF, "starting_at": "2024-03-03 18:30:00", "season_id": 7}
+    broken = {**fixture(2), "fetched_at": KICKOFF, "starting_at": "soon"}
+    names = [("team", HOME, "Home United"), ("team", AWAY, "Away FC"), ("team", 13, "New"), ("league", 5, "cup"), ("season", 6, "")]
+    store = Store(spark, new_work_path(spark, "store"))
+    jobs.seed_fixtures(given, store)
+    later = Inputs(**{**given.__dict__, "fixture_feed": frame(spark, "fixture_feed", [fixture(1), fixture(2), moved, moved, broken]),
+                      "provider_entities": frame(spark, "provider_entities", [dict(zip(("entity", "entity_id", "name"), r)) for r in names])})
+    changes = {tuple(r) for r in jobs.refresh_master_data(later, store).collect()}
+    assert changes == {
+        ("match", 1, "match_date", "2024-03-02 15:00:00", "2024-03-03 18:30:00"), ("match_assignment", 1, "season_id", "6", "7"),
+        ("team", HOME, "team_name", "Home FC", "Home United"), ("competition", 5, "competition_name", "Cup", "cup")}
+    assert {(r.match_id, str(r.match_date)) for r in store.read("match").collect()} == {(1, "2024-03-03 18:30:00"), (2, "2024-03-02 15:00:00")}
+    assert {(r.match_id, r.season_id) for r in store.read("match_assignment").collect()} == {(1, 7), (2, 6)}
+    assert {(r.team_id, r.team_name) for r in store.read("team").collect()} == {(HOME, "Home United"), (AWAY, "Away FC")}
+    assert jobs.refresh_master_data(later, store).count() == 0

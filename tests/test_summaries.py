@@ -64,3 +64,21 @@ def test_raw_responses_of_every_kind(spark):
     assert (first.match_id, first.n_events, first.n_periods, first.snapshot_ts.microsecond) == (5, 2, 0, 250000)
     error = next(r for r in rows if r.kind == "error")
     assert (error.response_no, error.status, error.reason, error.match_id) == (2, 429, "slow down", None)
+
+
+def test_season_stats_take_the_closing_row_of_finished_matches(spark):
+    matches = spark.createDataFrame(
+        [(1, 5, 6, 10, 11, "A", "B"), (2, 5, 6, 11, 10, "B", "A"), (3, 5, 6, 10, 12, "A", "A"), (4, 5, 6, 10, 12, "A", "A")],
+        "match_id long, league_id long, season_id long, home_team_id long, away_team_id long, home_team string, away_team string")
+    finished = spark.createDataFrame([(1,), (2,), (4,)], "match_id long")
+    totals = ", ".join(f"{c}_{side} int" for c in ("shots", "danger_attacks", "corners", "passes", "successful_passes") for side in ("home", "away"))
+    stats = spark.createDataFrame(
+        [(1, 44, 1, 1, 90, *[0] * 10), (1, 90, 2, 2, 60, 8, 4, 20, 10, 3, 1, 100, 50, 80, 25),
+         (2, 90, 2, 2, None, 6, 2, None, 30, 5, 5, 0, 300, 0, None), (3, 90, 2, 2, 50, *[9] * 10)],
+        f"match_id long, match_minute int, half int, snapshot_ts int, possession_home int, {totals}")
+    rows = {r.team_id: r for r in summaries.team_season_stats(matches, finished, stats).collect()}
+    assert set(rows) == {10, 11}
+    a, b = rows[10], rows[11]
+    assert (a.matches, a.possession, a.shots_for, a.shots_against, a.danger_attacks_for, a.danger_attacks_against) == (2, 60, 5, 5, 25, 10)
+    assert (b.team_name, b.possession, b.corners_for, b.corners_against) == ("B", 40, 3, 4)
+    assert (a.pass_accuracy, b.pass_accuracy) == (0.8, 0.5)
