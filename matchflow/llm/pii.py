@@ -35,6 +35,8 @@ KINDS = ("email", "ip", "card", "phone")
 CONTEXT = "context"
 #: Characters before and after a value in which its patterns are looked for.
 NEAR = 80
+#: Matches that are folded into one list at a time. A fold copies its list at each step, so lists are kept short.
+CHUNK = 2048
 #: Patterns by name, as expressions on the text before a value, where a line feed stands before the first line.
 BEFORE = {"label": r"(\S+[:=#])\s+\S?$", "words": r"(\S+\s+\S+)\s+\S?$", "line": r"\n\h*+(\S+(?:\h+\S+){0,2})\h+\S?$"}
 AFTER = r"^\S?\s+(\S+\s+\S+)"
@@ -60,6 +62,11 @@ def _contexts(before: Column, after: Column) -> Column:
     return F.array_compact(F.array(*named))
 
 
+def _chunks(items: Column) -> Column:
+    """The items in lists of at most CHUNK; one empty list if there are none."""
+    return F.transform(F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(CHUNK)), lambda first: F.slice(items, first, CHUNK))
+
+
 def _matches(text: Column, kind: str, rank: int, pattern: str, when: Column, valid) -> Column:
     """Spans of a pattern's matches that are valid, with the patterns that each stands in.
 
@@ -67,7 +74,7 @@ def _matches(text: Column, kind: str, rank: int, pattern: str, when: Column, val
     """
     pieces = F.split(text, pattern, -1)
     found = F.arrays_zip(pieces.alias("piece"), F.slice(pieces, F.lit(2), F.size(pieces)).alias("next"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
-    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,value:string,contexts:array<string>>>").alias("spans"))
+    none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,value:string,contexts:array<string>>>")
 
     def step(state: Column, item: Column) -> Column:
         begin = state["end"] + F.length(item["piece"])
@@ -78,8 +85,16 @@ def _matches(text: Column, kind: str, rank: int, pattern: str, when: Column, val
         keep = item["value"].isNotNull() & F.coalesce(valid(item["value"]), F.lit(False))
         return F.struct(end.alias("end"), F.when(keep, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
 
-    spans = F.aggregate(found, start, step, lambda state: state["spans"])
-    return F.when(when, spans).otherwise(start["spans"])
+    def next_chunk(done: Column, chunk: Column) -> Column:
+        start = F.struct(F.element_at(done, -1)["end"].alias("end"), none.alias("spans"))
+        return F.concat(done, F.array(F.aggregate(chunk, start, step)))
+
+    def fold(matches: Column) -> Column:
+        first = F.array(F.struct(F.lit(0).alias("end"), none.alias("spans")))
+        return F.aggregate(_chunks(matches), first, next_chunk, lambda done: F.flatten(done["spans"]))
+
+    # As the item of a list, the matches are looked for once and not again for each chunk.
+    return F.when(when, F.transform(F.array(found), fold)[0]).otherwise(none)
 
 
 def _length_between(value: Column, low: int, high: int) -> Column:
@@ -99,8 +114,15 @@ def find_spans(docs: DataFrame) -> DataFrame:
         _matches(text, CONTEXT, 4, IDENTIFIER, text.rlike("[0-9]"), lambda v: F.length(v) >= 6).alias("tokens"),
     )
     known = by_kind.select("doc_id", "tokens", F.array_sort(F.concat(*KINDS)).alias("spans"))
-    apart = F.filter("tokens", lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
-    return known.select("doc_id", "spans", apart.alias("tokens"))
+
+    def apart(tokens: Column) -> Column:
+        """The tokens of a chunk that overlap no span, each compared with the spans near the chunk."""
+        near = F.filter("spans", lambda s: (s["start"] < F.element_at(tokens, -1)["end"]) & (tokens[0]["start"] < s["end"]))
+        return F.transform(F.array(near), lambda spans: F.filter(
+            tokens, lambda t: ~F.exists(spans, lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))))[0]
+
+    chunks = F.filter(_chunks(F.col("tokens")), lambda tokens: F.size(tokens) > 0)
+    return known.select("doc_id", "spans", F.flatten(F.transform(chunks, apart)).alias("tokens"))
 
 
 def score_patterns(places: DataFrame, rounds: int = 2, min_known: int = 3) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 import tiktoken
@@ -88,6 +89,16 @@ def test_labels_at_line_starts_and_grouped_numbers_are_found(spark):
     assert (found[12], found[13], found[14]) == ([("context", "555 010 1099")], [("context", "5550101098")], [])
 
 
+def test_many_numbers_are_found_in_chunks(spark, monkeypatch):
+    # Made up numbers; chunks are short here, so that matches fall into several.
+    monkeypatch.setattr(pii, "CHUNK", 4)
+    text = "é " + ", ".join(f"+1 555 010 {n:04d} or {20000000 + n}" for n in range(30))
+    row = pii.find_spans(docs(spark, text)).first()
+    phones = [(m.start(), m.end()) for m in re.finditer(r"\+1 555 010 [0-9]{4}", text)]
+    assert [(s.start, s.end) for s in row.spans] == phones
+    assert [(s.start, s.value) for s in row.tokens] == [(m.start(), m.group()) for m in re.finditer("[0-9]{8}", text)]
+
+
 def test_encoding_equals_the_public_tokenizer(spark):
     ranks = bpe.load_ranks()
     public = tiktoken.Encoding("own", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
