@@ -122,6 +122,15 @@ def test_typed_events_drop_unknown_types(spark):
     assert [(r["match_event_id"], r["type_name"], r["pos"]) for r in out] == [(1, "goal", 0), (3, "substitution", 2)]
 
 
+def test_only_the_named_lists_are_carried_and_the_winner_stays(spark):
+    versions = [{"statistics": [stat(1002, "home", 9.0)]}, {"statistics": [stat(1002, "home", 9.0)], "events": [event(1, 14, 3)]}]
+    polls = frame(spark, "match_polls", [poll(1, 10, periods=[period(1, 10, True)], **version) for version in versions])
+    for lists in ((), ("statistics",), ("events",), ("statistics", "events")):
+        out = rs.valid_snapshots(polls, lists=lists)
+        assert [c for c in out.columns if c in ("statistics", "events")] == list(lists)
+        assert [(r["n_statistics"], r["n_events"]) for r in out.collect()] == [(1, 1)]
+
+
 def test_late_arrivals_count_overtaking_snapshots(spark):
     rows = [poll(1, 1, received_delay=605), poll(1, 2), poll(1, 3), poll(1, 4)]
     out = rs.late_arrivals(rs.valid_snapshots(frame(spark, "match_polls", rows))).collect()

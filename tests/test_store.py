@@ -49,6 +49,14 @@ def test_a_partitioned_table_without_rows_can_be_read_and_filled(spark, tmp_path
     assert [(r.match_event_id, str(r.snapshot_date)) for r in store.read("goal_alerts").collect()] == [(7, "2025-03-01")]
 
 
+def test_tasks_that_hold_rows_of_every_date_write_one_file_a_date(spark):
+    store = Store(spark, new_work_path(spark, "store"))
+    rows = spark.range(0, 400, 1, 16).selectExpr("id AS match_event_id", "timestampadd(DAY, id % 5, timestamp '2024-03-02 15:00:00') AS snapshot_ts")
+    store.append_if_absent(rows, "goal_alerts")
+    stored = store.read("goal_alerts")
+    assert (stored.count(), len(stored.inputFiles())) == (400, 5)
+
+
 STATE = "match_id long, finished_at int, id_range long"
 
 
