@@ -105,6 +105,18 @@ def test_minute_stats_names_renames_and_averages(spark):
     assert names[6] is None and names[7] is None and names[0] == "tackles_away"
 
 
+def test_measures_travel_in_place_of_statistics(spark):
+    types = frame(spark, "type_catalog", [*TYPES, {**TYPES[-1], "id": 1007, "code": "shots", "developer_name": "SHOTS"}])
+    stats = [stat(1003, "home", 3.0), stat(1007, "home", 6.0), stat(1003, "away", None), stat(1003, "away", 5.0), stat(1001, "away", 2.0)]
+    rows = [poll(1, 10, periods=[period(1, 10, True)], statistics=stats), poll(1, 11, periods=[period(1, 11, False)], statistics=stats)]
+    polls = sn.with_measures(frame(spark, "match_polls", rows), sn.type_map(types))
+    snapshots = rs.valid_snapshots(polls, lists=("measures",))
+    assert "statistics" not in snapshots.columns
+    assert [r["measures"] is None for r in snapshots.orderBy("snapshot_ts").collect()] == [False, True]
+    row = sn.minute_stats(snapshots, sn.type_map(types)).first()
+    assert (row["shots_home"], row["shots_away"], row["attacks_home"], row["attacks_away"]) == (4.5, 5.0, None, 2.0)
+
+
 def test_empty_statistics_give_typed_empty_rows(spark):
     polls = frame(spark, "match_polls", [poll(1, 10, periods=[period(1, 10, True)])])
     clocked = sn.with_clock(rs.valid_snapshots(polls))
