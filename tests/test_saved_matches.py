@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from threading import Barrier
 
 import pytest
 
@@ -154,3 +155,28 @@ def test_refreshed_master_data_follows_the_provider(spark):
     assert {(r.match_id, r.season_id) for r in store.read("match_assignment").collect()} == {(1, 7), (2, 6)}
     assert {(r.team_id, r.team_name) for r in store.read("team").collect()} == {(HOME, "Home United"), (AWAY, "Away FC")}
     assert jobs.refresh_master_data(later, store).count() == 0
+
+
+WRITTEN_TOGETHER = [
+    ["match", "match_assignment", "team", "competition", "season", "seed_results"],
+    ["quarantine", "goal_alerts", "match_minute_stats"],
+    ["match_event", "player", "constraint_violations"],
+    ["player_match_event", "snapshot_outcomes"],
+]
+
+
+def test_tables_that_do_not_need_each_other_are_written_at_the_same_time(spark, monkeypatch):
+    write, meeting = Store.append_if_absent, {}
+    for tables in WRITTEN_TOGETHER:
+        meeting |= dict.fromkeys(tables, Barrier(len(tables), timeout=60))
+
+    def write_together(store, rows, table):
+        meeting[table].wait()
+        write(store, rows, table)
+
+    monkeypatch.setattr(Store, "append_if_absent", write_together)
+    store = Store(spark, new_work_path(spark, "store"))
+    given = inputs(spark, [poll(1, 3, periods=[period(1, 3, True)], events=[event(7, 14, 2, team=HOME)])])
+    jobs.seed_fixtures(given, store)
+    assert [r.outcome for r in jobs.ingest_polls(given, store).collect()] == ["loaded"]
+    assert [store.read(t).count() for t in ("match", "match_event", "player_match_event", "goal_alerts")] == [2, 1, 1, 1]
