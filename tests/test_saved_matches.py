@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections import Counter
 from threading import Barrier
 
 import pytest
 
+from matchflow.operators import responses as rs
 from matchflow.plans import jobs
 from matchflow.plans.warehouse import MatchData
 from matchflow.session import new_work_path
@@ -180,3 +182,9 @@ def test_tables_that_do_not_need_each_other_are_written_at_the_same_time(spark,
     jobs.seed_fixtures(given, store)
     assert [r.outcome for r in jobs.ingest_polls(given, store).collect()] == ["loaded"]
     assert [store.read(t).count() for t in ("match", "match_event", "player_match_event", "goal_alerts")] == [2, 1, 1, 1]
+
+
+def test_landed_rows_are_told_apart_by_fingerprint_and_landing_time(spark):
+    rows = [poll(1, 3), poll(1, 3), poll(1, 3, periods=[period(1, 3, True)]), {**poll(1, 3), "received_at": KICKOFF}]
+    found = rs.distinct_polls(frame(spark, "match_polls", rows))
+    assert sorted(Counter((r.received_at, r.content) for r in found.collect()).values()) == [1, 1, 1]
