@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from matchflow.session import new_work_path
-from matchflow.sources.store import Store
+from pyspark.sql import functions as F
+
+from matchflow.session import keep, new_work_path
+from matchflow.sources.store import Store, together
 
 SCHEMA = "match_event_id bigint, match_id bigint, snapshot_ts timestamp"
 
@@ -91,3 +93,19 @@ def test_created_tables_keep_their_declared_columns(spark):
     store.create("player")
     assert store.read("player").dtypes == [("player_id", "bigint"), ("player_name", "string")]
     assert [tuple(r) for r in store.read("player").collect()] == [(7, "A")]
+
+
+def test_kept_rows_and_dates_take_few_tasks(spark):
+    """A few rows must not cost a task for each shuffle partition in every later step."""
+    cores = spark.sparkContext.defaultParallelism
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(10 * cores))
+    try:
+        days = spark.range(50).groupBy(F.date_add(F.lit("2025-03-01").cast("date"), F.col("id").cast("int")).alias("snapshot_date")).count()
+        kept = keep(days)
+        assert kept.count() == 50
+        assert kept.rdd.getNumPartitions() <= cores
+        kept.unpersist()
+        assert together(days, "match_event", "snapshot_date").rdd.getNumPartitions() <= 4 * cores
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
